@@ -22,33 +22,58 @@ def bucketed_running_sum(
     partition_cols: list[str],
     bucket_col: str,
     order_cols: list[str | Column],
-    value_col: str,
-    out_col: str,
+    value_col: str | list[str],
+    out_col: str | list[str],
 ) -> DataFrame:
-    """Inclusive running sum of ``value_col`` in (bucket, order) order within a key.
+    """Inclusive running sums of value columns in (bucket, order) order within a key.
 
     Equal to ``sum(value).over(partitionBy(key).orderBy(bucket, order).rowsBetween(
     unboundedPreceding, currentRow))`` but never sorts a whole key in one task.
     """
-    per_bucket = df.groupBy(*partition_cols, bucket_col).agg(F.sum(value_col).alias("_bucket_sum"))
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
+    per_bucket = df.groupBy(*partition_cols, bucket_col).agg(
+        *[F.sum(v).alias(f"_bucket_sum{i}") for i, v in enumerate(values)]
+    )
     before = Window.partitionBy(*_cols(partition_cols)).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = per_bucket.select(
         *partition_cols,
         bucket_col,
-        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"),
+        *[
+            F.coalesce(F.sum(f"_bucket_sum{i}").over(before), F.lit(0)).alias(f"_offset{i}")
+            for i in range(len(values))
+        ],
     )
     within = (
         Window.partitionBy(*_cols(partition_cols), F.col(bucket_col))
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        df.join(offsets, [*partition_cols, bucket_col])
-        .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(within))
-        .drop("_offset")
+    out = df.join(offsets, [*partition_cols, bucket_col]).withColumns(
+        {o: F.col(f"_offset{i}") + F.sum(v).over(within) for i, (v, o) in enumerate(zip(values, outs))}
     )
+    return out.drop(*[f"_offset{i}" for i in range(len(values))])
+
+
+def add_range_bucket(
+    df: DataFrame, column: str, out_col: str, buckets: int = 1024, rel_err: float = 1e-3
+) -> DataFrame:
+    """Add a bucket index monotone in ``column``, from approximate quantile boundaries.
+
+    Only the boundaries (at most ``buckets`` numbers) reach the driver; rows are
+    placed by ML's ``Bucketizer``, a binary search in the JVM.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({float(v) for v in df.approxQuantile(column, probs, rel_err) if v is not None})
+    splits = [float("-inf")] + cuts + [float("inf")]
+    tmp = f"_{out_col}_input"
+    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out_col, handleInvalid="keep")
+    staged = df.withColumn(tmp, F.col(column).cast("double"))
+    return bucketizer.transform(staged).withColumn(out_col, F.col(out_col).cast("int")).drop(tmp)
 
 
 def bucketed_rank(
