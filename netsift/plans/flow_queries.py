@@ -246,12 +246,3 @@ def publish_feature_store_job(spark: SparkSession, tables_dir: str) -> DataFrame
     publish_feature_store(final_feature_table(prep), store)
     return scan_feature_store(spark, store)
 
-
-__all__ = [name for name in dict(globals()) if name.endswith("_job")] + [
-    "attack_share_by_application",
-    "load_flows",
-    "load_truth",
-    "rule_alerts",
-    "rule_alert_quality",
-    "THRESHOLD_SPECS",
-]
