@@ -110,6 +110,7 @@ def bucketed_lag(
     bucket_col: str,
     order_col: str,
     out_col: str,
+    tie_breakers: list[str] | None = None,
 ) -> DataFrame:
     """Previous value of ``order_col`` within a key (null for the first row).
 
@@ -122,7 +123,7 @@ def bucketed_lag(
     prev_bucket = per_bucket.select(
         *partition_cols, bucket_col, F.lag("_bucket_max").over(by_bucket).alias("_prev_bucket_max")
     )
-    within = Window.partitionBy(*_cols(partition_cols), F.col(bucket_col)).orderBy(order_col)
+    within = Window.partitionBy(*_cols(partition_cols), F.col(bucket_col)).orderBy(order_col, *(tie_breakers or []))
     return (
         df.join(prev_bucket, [*partition_cols, bucket_col])
         .withColumn(out_col, F.coalesce(F.lag(order_col).over(within), F.col("_prev_bucket_max")))
@@ -133,3 +134,37 @@ def bucketed_lag(
 def hash_bucket(text: Column, hex_digits: int = 3) -> Column:
     """Integer value of the first hex digits of a hex string; monotone in the string order."""
     return F.conv(F.substring(text, 1, hex_digits), 16, 10).cast("int")
+
+
+def bucketed_running_max(
+    df: DataFrame,
+    partition_cols: list[str],
+    bucket_col: str,
+    order_cols: list[str | Column],
+    value_col: str | Column,
+    out_col: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Running maximum of ``value_col`` in (bucket, order) order within a key.
+
+    With ``inclusive=False`` the current row is left out (maximum over strictly
+    earlier rows; null for the first).  Nulls are ignored.
+    """
+    value = F.col(value_col) if isinstance(value_col, str) else value_col
+    staged = df.withColumn("_rm_v", value)
+    per_bucket = staged.groupBy(*partition_cols, bucket_col).agg(F.max("_rm_v").alias("_bucket_max"))
+    before = Window.partitionBy(*_cols(partition_cols)).orderBy(bucket_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.select(*partition_cols, bucket_col, F.max("_bucket_max").over(before).alias("_prior_max"))
+    end = Window.currentRow if inclusive else -1
+    within = (
+        Window.partitionBy(*_cols(partition_cols), F.col(bucket_col))
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, end)
+    )
+    return (
+        staged.join(offsets, [*partition_cols, bucket_col])
+        .withColumn(out_col, F.greatest(F.col("_prior_max"), F.max("_rm_v").over(within)))
+        .drop("_prior_max", "_rm_v")
+    )
