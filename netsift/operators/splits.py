@@ -63,7 +63,7 @@ def contiguous_fold(rank0, n, k: int):
     q = F.floor(n / k)
     rem = n % k
     big = rem * (q + 1)
-    return F.when(rank0 < big, F.floor(rank0 / (q + 1))).otherwise(rem + F.floor((rank0 - big) / q)).cast("int")
+    return F.when(rank0 < big, F.floor(rank0 / (q + 1))).otherwise(rem + F.floor(F.try_divide(rank0 - big, q))).cast("int")
 
 
 def ordered_folds(df: DataFrame, k: int = 5, label: str = "label", key: str = "flow_id") -> DataFrame:

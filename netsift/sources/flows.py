@@ -23,11 +23,12 @@ def normalize_flows(records: DataFrame, keep_exported_at: bool = False) -> DataF
     export time of the flow is kept as well.
     """
     cols = FLOW_COLUMNS + (["exported_at"] if keep_exported_at else [])
-    typed = records.select(*[F.col(c) for c in cols])
-    if not keep_exported_at:
-        return typed.dropDuplicates(["flow_id"])
-    aggs = [F.first(c, ignorenulls=True).alias(c) for c in FLOW_COLUMNS if c != "flow_id"]
-    return typed.groupBy("flow_id").agg(*aggs, F.min("exported_at").alias("exported_at")).select(*cols)
+    # Copies are identical, so any row's values stand for the flow; the
+    # aggregation combines map-side before the shuffle by flow id.
+    aggs = [F.any_value(c).alias(c) for c in FLOW_COLUMNS if c != "flow_id"]
+    if keep_exported_at:
+        aggs.append(F.min("exported_at").alias("exported_at"))
+    return records.groupBy("flow_id").agg(*aggs).select(*cols)
 
 
 def flow_core(flows: DataFrame) -> DataFrame:
