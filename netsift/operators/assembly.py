@@ -170,7 +170,7 @@ def flow_table(assigned: DataFrame) -> DataFrame:
         z(pick("_std_a", "_std_b")).alias("src2dst_stddev_ps"),
         z(pick("_mean_b", "_mean_a")).alias("dst2src_mean_ps"),
         z(pick("_std_b", "_std_a")).alias("dst2src_stddev_ps"),
-        *KEY[1:],
+        *KEY[2:],
     )
 
 

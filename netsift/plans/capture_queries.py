@@ -127,3 +127,78 @@ def flows_per_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole extraction: capture files to the 22-field raw flow table with ids (raw stage written)."""
     return PacketPreparation(spark, tables_dir).raw
+
+
+def incremental_capture_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    captures_per_batch: int = 2,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Ingest listed captures not yet recorded in ``out_dir/ingested``, a batch at a time.
+
+    Each batch writes its typed packets and assembled flows to its own folder
+    (``packets/batch=<first>_<last>``, ``flows/batch=...``), replacing that
+    folder only, and then appends its capture ids to the ingest record.  A
+    run that stops after any batch resumes with the captures it had not
+    recorded; a batch cut short before its record is written is redone and
+    its folder replaced, so no capture is counted twice or lost.  Readers
+    only see captures present in the record.  Returns per recorded capture
+    the packets and flows ingested.
+    """
+    out_dir = out_dir.rstrip("/")
+    record_path = f"{out_dir}/ingested"
+    captures = read_table(spark, tables_dir, "captures")
+    packets = read_table(spark, tables_dir, "packets")
+    listed = [r.capture_id for r in scan_capture_files(captures).select("capture_id").orderBy("capture_id").collect()]
+    done = set(_recorded(spark, record_path))
+    todo = [c for c in listed if c not in done]
+    batches = [todo[i : i + captures_per_batch] for i in range(0, len(todo), captures_per_batch)]
+    for n, batch in enumerate(batches):
+        if max_batches is not None and n >= max_batches:
+            break
+        key = f"{batch[0]}_{batch[-1]}"
+        name = f"batch={key}"
+        chosen = packets.filter(F.col("capture_id").isin(batch))
+        typed = normalize_packets(chosen, captures)
+        typed.write.mode("overwrite").parquet(f"{out_dir}/packets/{name}")
+        stored = spark.read.parquet(f"{out_dir}/packets/{name}")
+        flow_table(assign_flows(stored)).write.mode("overwrite").parquet(f"{out_dir}/flows/{name}")
+        spark.createDataFrame([(c, key) for c in batch], "capture_id long, batch string").write.mode("append").parquet(
+            record_path
+        )
+    return ingested_counts(spark, out_dir)
+
+
+def _recorded(spark: SparkSession, record_path: str) -> list[int]:
+    try:
+        return [r.capture_id for r in spark.read.parquet(record_path).select("capture_id").distinct().collect()]
+    except Exception as err:
+        # A first run has no record yet.
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+
+
+def ingested_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Packets and flows per recorded capture, read only from recorded batches."""
+    record = spark.read.parquet(f"{out_dir}/ingested").dropDuplicates(["capture_id"])
+    pk = spark.read.parquet(f"{out_dir}/packets").groupBy("capture_id", "batch").agg(F.count(F.lit(1)).alias("packets"))
+    fl = spark.read.parquet(f"{out_dir}/flows").groupBy("capture_id", "batch").agg(F.count(F.lit(1)).alias("flows"))
+    out = record.join(pk, ["capture_id", "batch"], "left").join(fl, ["capture_id", "batch"], "left")
+    return out.select(
+        "capture_id",
+        F.coalesce("packets", F.lit(0)).cast("bigint").alias("packets"),
+        F.coalesce("flows", F.lit(0)).cast("bigint").alias("flows"),
+    )
+
+
+def incremental_capture_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every capture of ``tables_dir`` not yet ingested; the output folder is stable per table folder."""
+    import hashlib
+
+    from netsift.session import checkpoint_root
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return incremental_capture_ingest(spark, tables_dir, f"{checkpoint_root(spark)}/netsift/ingest/{tag}")
