@@ -23,7 +23,7 @@ from netsift.models.forest import (
     top_features,
 )
 from netsift.models.isolation import fit_isolation_forest, flag_anomalies, score_isolation_forest
-from netsift.models.knn import knn_classify
+from netsift.models.knn import approx_knn_classify, knn_classify
 from netsift.models.naive_bayes import fit_naive_bayes, out_of_fold_naive_bayes
 from netsift.operators import metrics as M
 from netsift.operators.encoding import (
@@ -263,3 +263,12 @@ def application_error_analysis(pred: DataFrame, flows: DataFrame) -> DataFrame:
     """Per-application error report for any predictions (joined to the flows' names)."""
     named = pred.join(flows.select("flow_id", "application_name"), "flow_id")
     return M.error_analysis(named, normalized_name("application_name"))
+
+
+def approx_knn_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed-bucket approximate 9-nearest-neighbour predictions for the HTTP test flows."""
+    inputs = ModelInputs(spark, tables_dir)
+    rows = inputs.application("HTTP")
+    test = inputs.test(rows)
+    pred = approx_knn_classify(inputs.train(rows), test, MODEL_FEATURES, KNN_K)
+    return test.select("flow_id", "label").join(pred, "flow_id").select("flow_id", "label", "prediction", "score")
