@@ -51,7 +51,7 @@ def test_auc_matches_pairwise_on_random_scores(spark):
     assert abs(M.approx_roc_auc(df).first().auc - exp) <= 0.01
 
 
-def _interp_reference(fpr, tpr, grid):
+def _interp_brute_force(fpr, tpr, grid):
     # Highest tpr at repeated fpr, linear in between (monotone curve).
     out = []
     for x in grid:
@@ -83,7 +83,7 @@ def test_mean_roc_matches_numpy(spark):
         th = np.sort(np.unique(sc))[::-1]
         fpr = np.array([0.0] + [((sc >= t) & (lab == 0)).sum() / (lab == 0).sum() for t in th])
         tpr = np.array([0.0] + [((sc >= t) & (lab == 1)).sum() / (lab == 1).sum() for t in th])
-        curves.append(_interp_reference(fpr, tpr, grid))
+        curves.append(_interp_brute_force(fpr, tpr, grid))
     exp = np.mean(curves, axis=0)
     exp[0], exp[-1] = 0.0, 1.0
     assert np.allclose(got, exp, atol=1e-12)
