@@ -27,7 +27,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsift.operators.prefix import bucketed_lag, bucketed_running_max
@@ -85,7 +85,7 @@ def assign_flows(
     order = ["ts_ms", "packet_no"]
     sessions = bucketed_running_max(
         lagged.withColumn("_idle_cut", idle_cut), KEY, "_tb", order, F.when(F.col("_idle_cut"), F.col("ts_ms")), "_idle_start"
-    ).persist()
+    ).checkpoint()
     spans = sessions.groupBy(*KEY, "_idle_start").agg(F.max("ts_ms").alias("_end"))
     long_sessions = spans.filter(F.col("_end") - F.col("_idle_start") >= F.lit(active_ms)).drop("_end")
     times = (
@@ -174,22 +174,26 @@ def flow_table(assigned: DataFrame) -> DataFrame:
     )
 
 
-def flow_piat(assigned: DataFrame) -> DataFrame:
+def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000) -> DataFrame:
     """Mean and sample deviation of inter-arrival times per flow: both ways, forward, reverse.
 
     Differences of consecutive packet times in (ts_ms, packet_no) order; no
     interval gives 0 and 0, one interval gives deviation 0.
     """
     flow = [*KEY, "_flow_start"]
-    w_all = Window.partitionBy(*flow).orderBy("ts_ms", "packet_no")
-    w_dir = Window.partitionBy(*flow, "_from_a").orderBy("ts_ms", "packet_no")
-    diffs = assigned.select(
+    staged = assigned.select(*flow, "ts_ms", "packet_no", "_from_a").withColumn(
+        "_pb", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
+    )
+    # Previous packet time over the whole flow and within its direction, per time bucket.
+    lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"])
+    lagged = bucketed_lag(lagged, [*flow, "_from_a"], "_pb", "ts_ms", "_prev_dir", tie_breakers=["packet_no"])
+    diffs = lagged.select(
         *flow,
         "ts_ms",
         "packet_no",
         "_from_a",
-        (F.col("ts_ms") - F.lag("ts_ms").over(w_all)).cast("double").alias("_d"),
-        (F.col("ts_ms") - F.lag("ts_ms").over(w_dir)).cast("double").alias("_dd"),
+        (F.col("ts_ms") - F.col("_prev_all")).cast("double").alias("_d"),
+        (F.col("ts_ms") - F.col("_prev_dir")).cast("double").alias("_dd"),
     )
     a = F.col("_from_a")
     agg = diffs.groupBy(*flow).agg(

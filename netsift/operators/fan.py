@@ -45,29 +45,35 @@ def fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -
         return F.floor(F.col(c) / F.lit(bucket_ms)).cast("bigint")
 
     edges = base.select(
-        F.lit("out").alias("role"), F.col("src_ip").alias("host"), F.col("dst_ip").alias("peer"), "t"
-    ).unionByName(
-        base.select(
-            F.lit("in").alias("role"), F.col("dst_ip").alias("host"), F.col("src_ip").alias("peer"), "t"
-        )
-    )
+        F.explode(
+            F.array(
+                F.struct(F.lit("out").alias("role"), F.col("src_ip").alias("host"), F.col("dst_ip").alias("peer")),
+                F.struct(F.lit("in").alias("role"), F.col("dst_ip").alias("host"), F.col("src_ip").alias("peer")),
+            )
+        ).alias("e"),
+        "t",
+    ).select("e.role", "e.host", "e.peer", "t")
     edges = bucketed_lag(edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t")
     start = F.when(F.col("prev_t").isNull(), F.col("t") - half).otherwise(
         F.greatest(F.col("t") - half, F.col("prev_t") + half + 1)
     )
-    pieces = edges.select("role", "host", start.alias("start"), (F.col("t") + half + 1).alias("stop")).filter(
-        F.col("start") < F.col("stop")
-    )
     no_flow = F.lit(None).cast("bigint")
     no_name = F.lit(None).cast("string")
-    events = pieces.select(
-        "role", "host", F.col("start").alias("time"), F.lit(1).alias("delta"), F.lit(0).alias("kind"),
-        no_flow.alias("flow_id"), no_name.alias("which"),
-    ).unionByName(
-        pieces.select(
-            "role", "host", F.col("stop").alias("time"), F.lit(-1).alias("delta"), F.lit(0).alias("kind"),
-            no_flow.alias("flow_id"), no_name.alias("which"),
+    # Each disjoint piece adds +1 at its start and -1 one millisecond after its end.
+    events = (
+        edges.select("role", "host", start.alias("start"), (F.col("t") + half + 1).alias("stop"))
+        .filter(F.col("start") < F.col("stop"))
+        .select(
+            "role",
+            "host",
+            F.explode(
+                F.array(
+                    F.struct(F.col("start").alias("time"), F.lit(1).alias("delta")),
+                    F.struct(F.col("stop").alias("time"), F.lit(-1).alias("delta")),
+                )
+            ).alias("ev"),
         )
+        .select("role", "host", "ev.time", "ev.delta", F.lit(0).alias("kind"), no_flow.alias("flow_id"), no_name.alias("which"))
     )
     probe_specs = [
         ("fan_out_src", "out", "src_ip"),
@@ -75,13 +81,20 @@ def fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -
         ("fan_in_dst", "in", "dst_ip"),
         ("fan_out_dst", "out", "dst_ip"),
     ]
-    probes = None
-    for name, role, host in probe_specs:
-        p = base.select(
-            F.lit(role).alias("role"), F.col(host).alias("host"), F.col("t").alias("time"),
-            F.lit(0).alias("delta"), F.lit(1).alias("kind"), "flow_id", F.lit(name).alias("which"),
-        )
-        probes = p if probes is None else probes.unionByName(p)
+    probes = base.select(
+        "flow_id",
+        "t",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(role).alias("role"), F.col(host).alias("host"), F.lit(name).alias("which"))
+                    for name, role, host in probe_specs
+                ]
+            )
+        ).alias("p"),
+    ).select(
+        "p.role", "p.host", F.col("t").alias("time"), F.lit(0).alias("delta"), F.lit(1).alias("kind"), "flow_id", "p.which"
+    )
     rows = events.unionByName(probes).withColumn("b", bucket("time"))
     counted = bucketed_running_sum(rows, ["role", "host"], "b", ["time", "kind"], "delta", "cnt")
     per_flow = counted.filter(F.col("kind") == 1).groupBy("flow_id").agg(

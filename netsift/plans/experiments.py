@@ -69,7 +69,7 @@ def cv_rows(inputs: ModelInputs, application: str = "HTTP") -> DataFrame:
 
 def per_fold_summary(pred: DataFrame, setting: str) -> DataFrame:
     """Five metrics per (setting, fold), then mean and population deviation per setting."""
-    pred = pred.persist()
+    pred = pred.checkpoint()
     per_fold = M.fold_metrics(pred, [setting, "fold"])
     return M.summarize_folds(per_fold, [setting])
 
@@ -103,7 +103,7 @@ def _parallel(fn, items, workers: int = 4):
 
 
 def forest_tree_cross_validation(inputs: ModelInputs, application: str = "HTTP", trees=TREE_GRID) -> DataFrame:
-    rows = cv_rows(inputs, application).persist()
+    rows = cv_rows(inputs, application)
     settings = dict(FOREST_SETTINGS)
 
     def run(job):
@@ -126,8 +126,8 @@ def forest_tree_cross_validation_job(spark: SparkSession, tables_dir: str) -> Da
 
 def validation_curve(inputs: ModelInputs, sweeps: dict = VALIDATION_SWEEPS) -> DataFrame:
     """Train and validation hard-label AUC for one-parameter forest sweeps (test part as validation)."""
-    train = inputs.train().persist()
-    valid = inputs.test().persist()
+    train = inputs.train()
+    valid = inputs.test()
 
     def run(job):
         param, value = job
@@ -208,8 +208,8 @@ def best_alpha(cv: DataFrame) -> float:
     return float(row["alpha"])
 
 
-def _report(pred: DataFrame, model: str) -> DataFrame:
-    pred = pred.persist()
+def _report(pred: DataFrame, model: str) -> tuple:
+    pred = pred.checkpoint()
     metrics = M.binary_metrics(pred).first()
     auc = M.roc_auc(pred).first()["auc"]
     return (model, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], auc)
@@ -287,7 +287,7 @@ def all_app_classification(inputs: ModelInputs) -> DataFrame:
     ]
     forest = fit_forest(inputs.train(), MODEL_FEATURES, **FOREST_SETTINGS)
     save_model(forest, f"{out}/all_app_forest")
-    forest_pred = forest_predictions(forest, inputs.test(), ["flow_id", "label"]).persist()
+    forest_pred = forest_predictions(forest, inputs.test(), ["flow_id", "label"]).checkpoint()
     holdout.append(_report(forest_pred, "random_forest"))
     spark.createDataFrame(
         holdout, "model string, accuracy double, precision double, recall double, f1 double, auc double"

@@ -22,13 +22,11 @@ def normalize_flows(records: DataFrame, keep_exported_at: bool = False) -> DataF
     last-seen time before first-seen.  With ``keep_exported_at`` the earliest
     export time of the flow is kept as well.
     """
-    cols = FLOW_COLUMNS + (["exported_at"] if keep_exported_at else [])
-    # Copies are identical, so any row's values stand for the flow; the
-    # aggregation combines map-side before the shuffle by flow id.
-    aggs = [F.any_value(c).alias(c) for c in FLOW_COLUMNS if c != "flow_id"]
-    if keep_exported_at:
-        aggs.append(F.min("exported_at").alias("exported_at"))
-    return records.groupBy("flow_id").agg(*aggs).select(*cols)
+    # Copies are identical, so distinct rows are distinct flows; this is a hash
+    # aggregation that drops copies map-side before the shuffle.
+    if not keep_exported_at:
+        return records.select(*FLOW_COLUMNS).distinct()
+    return records.groupBy(*FLOW_COLUMNS).agg(F.min("exported_at").alias("exported_at"))
 
 
 def flow_core(flows: DataFrame) -> DataFrame:
