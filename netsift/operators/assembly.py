@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsift.operators.prefix import bucketed_lag, bucketed_running_max
+from netsift.session import materialize
 
 # Functions shipped to executors are pickled with this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,7 +86,8 @@ def assign_flows(
     order = ["ts_ms", "packet_no"]
     sessions = bucketed_running_max(
         lagged.withColumn("_idle_cut", idle_cut), KEY, "_tb", order, F.when(F.col("_idle_cut"), F.col("ts_ms")), "_idle_start"
-    ).checkpoint()
+    )
+    sessions = materialize(sessions, "idle_sessions")
     spans = sessions.groupBy(*KEY, "_idle_start").agg(F.max("ts_ms").alias("_end"))
     long_sessions = spans.filter(F.col("_end") - F.col("_idle_start") >= F.lit(active_ms)).drop("_end")
     times = (

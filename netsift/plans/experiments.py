@@ -35,7 +35,7 @@ from netsift.plans.model_queries import (
     scaled_for_isolation,
 )
 from netsift.schemas import MODEL_FEATURES
-from netsift.session import work_path
+from netsift.session import materialize, work_path
 
 KNN_GRID = list(range(1, 11))
 ALPHA_GRID = [1e-40, 1e-30, 1e-20, 1e-10, 0.001, 0.01, 0.1, 0.5, 1.0]
@@ -69,7 +69,7 @@ def cv_rows(inputs: ModelInputs, application: str = "HTTP") -> DataFrame:
 
 def per_fold_summary(pred: DataFrame, setting: str) -> DataFrame:
     """Five metrics per (setting, fold), then mean and population deviation per setting."""
-    pred = pred.checkpoint()
+    pred = materialize(pred, "cv_predictions")
     per_fold = M.fold_metrics(pred, [setting, "fold"])
     return M.summarize_folds(per_fold, [setting])
 
@@ -209,7 +209,7 @@ def best_alpha(cv: DataFrame) -> float:
 
 
 def _report(pred: DataFrame, model: str) -> tuple:
-    pred = pred.checkpoint()
+    pred = materialize(pred, "holdout_predictions")
     metrics = M.binary_metrics(pred).first()
     auc = M.roc_auc(pred).first()["auc"]
     return (model, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], auc)
@@ -287,7 +287,7 @@ def all_app_classification(inputs: ModelInputs) -> DataFrame:
     ]
     forest = fit_forest(inputs.train(), MODEL_FEATURES, **FOREST_SETTINGS)
     save_model(forest, f"{out}/all_app_forest")
-    forest_pred = forest_predictions(forest, inputs.test(), ["flow_id", "label"]).checkpoint()
+    forest_pred = materialize(forest_predictions(forest, inputs.test(), ["flow_id", "label"]), "forest_predictions")
     holdout.append(_report(forest_pred, "random_forest"))
     spark.createDataFrame(
         holdout, "model string, accuracy double, precision double, recall double, f1 double, auc double"
