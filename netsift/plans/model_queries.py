@@ -63,7 +63,7 @@ class ModelInputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str, work_dir: str | None = None):
         self.spark = spark
-        self.prep = FlowPreparation(spark, tables_dir, work_dir)
+        self.prep = FlowPreparation(spark, tables_dir, work_dir, keep_stages=False)
 
     @cached_property
     def table(self) -> DataFrame:

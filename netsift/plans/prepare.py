@@ -48,6 +48,7 @@ class FlowPreparation:
         with_labels: bool = True,
         exact: bool = True,
         match_ips: bool = False,
+        keep_stages: bool = True,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -56,8 +57,13 @@ class FlowPreparation:
         self.with_labels = with_labels
         self.exact = exact
         self.match_ips = match_ips
+        self.keep_stages = keep_stages
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+    def _stage(self, name: str, df: DataFrame, required: bool = False) -> DataFrame:
+        """Write and re-read a stage; without ``keep_stages`` only the stages that
+        save recomputation (enriched, encoded) are written."""
+        if not (self.keep_stages or required):
+            return df
         path = f"{self.work_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -75,7 +81,7 @@ class FlowPreparation:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._stage("enriched", add_fan_metrics(self.raw, self.window_s))
+        return self._stage("enriched", add_fan_metrics(self.raw, self.window_s), required=True)
 
     @cached_property
     def truth(self) -> DataFrame:
@@ -94,7 +100,7 @@ class FlowPreparation:
     def encoded(self) -> DataFrame:
         base = self.labeled if self.with_labels else self.enriched
         wide = one_hot(add_categories(add_duration(base)))
-        return self._stage("encoded", apply_moments(wide, self.moments, prefix="z_"))
+        return self._stage("encoded", apply_moments(wide, self.moments, prefix="z_"), required=True)
 
     @cached_property
     def thresholds(self) -> dict:
