@@ -5,7 +5,7 @@ Packets of one capture, protocol and unordered endpoint pair form a key.  In
 60 s after the previous packet of the key (idle timeout) or at least 120 s
 after the first packet of the current flow (active timeout).
 
-Plan, all per key but spread over time buckets so a busy key is never one task:
+Plan, per key (and, when a key is too busy for one task, per key and time bucket):
 
 1. previous packet time (bucketed lag) marks idle cuts;
 2. each packet's idle-session start is a running maximum of cut times;
@@ -27,7 +27,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.operators.prefix import bucketed_lag, bucketed_running_max
@@ -75,18 +75,39 @@ def _active_cuts(active_ms: int):
 
 
 def assign_flows(
-    packets: DataFrame, idle_ms: int = 60_000, active_ms: int = 120_000, bucket_ms: int = 600_000
+    packets: DataFrame,
+    idle_ms: int = 60_000,
+    active_ms: int = 120_000,
+    bucket_ms: int = 600_000,
+    max_key_rows: int = 2_000_000,
 ) -> DataFrame:
-    """Normalised packets plus the key columns, ``_from_a`` and ``_flow_start`` (ms)."""
+    """Normalised packets plus the key columns, ``_from_a`` and ``_flow_start`` (ms).
+
+    One aggregation finds the busiest key.  When every key fits in one task
+    (at most ``max_key_rows`` packets) the ordered scans are plain windows per
+    key; otherwise they run per (key, ``bucket_ms`` time bucket) so a hot key
+    is spread over many tasks.  Both give the same flows.
+    """
     keyed = with_endpoint_key(packets).withColumn(
         "_tb", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
     )
-    lagged = bucketed_lag(keyed, KEY, "_tb", "ts_ms", "_prev", tie_breakers=["packet_no"])
-    idle_cut = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) >= F.lit(idle_ms))
+    busiest = keyed.groupBy(*KEY).count().agg(F.max("count")).first()[0] or 0
+    split = busiest > max_key_rows
     order = ["ts_ms", "packet_no"]
-    sessions = bucketed_running_max(
-        lagged.withColumn("_idle_cut", idle_cut), KEY, "_tb", order, F.when(F.col("_idle_cut"), F.col("ts_ms")), "_idle_start"
-    )
+    per_key = Window.partitionBy(*KEY).orderBy(*order)
+    running = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running_max(df: DataFrame, value: Column, out: str) -> DataFrame:
+        if split:
+            return bucketed_running_max(df, KEY, "_tb", order, value, out)
+        return df.withColumn(out, F.max(value).over(running))
+
+    if split:
+        lagged = bucketed_lag(keyed, KEY, "_tb", "ts_ms", "_prev", tie_breakers=["packet_no"])
+    else:
+        lagged = keyed.withColumn("_prev", F.lag("ts_ms").over(per_key))
+    idle_cut = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) >= F.lit(idle_ms))
+    sessions = running_max(lagged.withColumn("_idle_cut", idle_cut), F.when(F.col("_idle_cut"), F.col("ts_ms")), "_idle_start")
     sessions = materialize(sessions, "idle_sessions")
     spans = sessions.groupBy(*KEY, "_idle_start").agg(F.max("ts_ms").alias("_end"))
     long_sessions = spans.filter(F.col("_end") - F.col("_idle_start") >= F.lit(active_ms)).drop("_end")
@@ -106,7 +127,7 @@ def assign_flows(
         "left",
     )
     is_cut = F.col("_idle_cut") | F.coalesce(F.col("_active_cut"), F.lit(False))
-    return bucketed_running_max(flagged, KEY, "_tb", order, F.when(is_cut, F.col("ts_ms")), "_flow_start").drop(
+    return running_max(flagged, F.when(is_cut, F.col("ts_ms")), "_flow_start").drop(
         "_prev", "_idle_cut", "_active_cut", "_idle_start", "_tb"
     )
 
@@ -176,19 +197,28 @@ def flow_table(assigned: DataFrame) -> DataFrame:
     )
 
 
-def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000) -> DataFrame:
+def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000, max_flow_rows: int = 2_000_000) -> DataFrame:
     """Mean and sample deviation of inter-arrival times per flow: both ways, forward, reverse.
 
     Differences of consecutive packet times in (ts_ms, packet_no) order; no
-    interval gives 0 and 0, one interval gives deviation 0.
+    interval gives 0 and 0, one interval gives deviation 0.  A flow larger than
+    ``max_flow_rows`` packets is scanned per ``bucket_ms`` time bucket.
     """
     flow = [*KEY, "_flow_start"]
     staged = assigned.select(*flow, "ts_ms", "packet_no", "_from_a").withColumn(
         "_pb", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
     )
-    # Previous packet time over the whole flow and within its direction, per time bucket.
-    lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"])
-    lagged = bucketed_lag(lagged, [*flow, "_from_a"], "_pb", "ts_ms", "_prev_dir", tie_breakers=["packet_no"])
+    busiest = staged.groupBy(*flow).count().agg(F.max("count")).first()[0] or 0
+    if busiest > max_flow_rows:
+        # Previous packet time over the whole flow and within its direction, per time bucket.
+        lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"])
+        lagged = bucketed_lag(lagged, [*flow, "_from_a"], "_pb", "ts_ms", "_prev_dir", tie_breakers=["packet_no"])
+    else:
+        w_all = Window.partitionBy(*flow).orderBy("ts_ms", "packet_no")
+        w_dir = Window.partitionBy(*flow, "_from_a").orderBy("ts_ms", "packet_no")
+        lagged = staged.withColumns(
+            {"_prev_all": F.lag("ts_ms").over(w_all), "_prev_dir": F.lag("ts_ms").over(w_dir)}
+        )
     diffs = lagged.select(
         *flow,
         "ts_ms",

@@ -47,3 +47,14 @@ def test_matches_recursive_walk_and_conserves_packets(spark, small_dir):
     e = exp[cols].sort_values(key).reset_index(drop=True).astype("int64")
     assert (g.values == e.values).all()
     assert got.bidirectional_packets.sum() == prep.packets.count()
+
+
+def test_split_plan_equals_plain_plan(spark, small_dir):
+    packets = PacketPreparation(spark, small_dir).packets
+    plain = assign_flows(packets)
+    split = assign_flows(packets, bucket_ms=30_000, max_key_rows=1)
+    cols = ["capture_id", "packet_no", "_flow_start"]
+    assert plain.select(cols).exceptAll(split.select(cols)).count() == 0
+    a = flow_piat(plain)
+    b = flow_piat(plain, bucket_ms=5_000, max_flow_rows=1)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
