@@ -15,26 +15,30 @@ Sorting a pair's edges by time, the part of edge i not already covered by
 earlier ones is [max(t_i - h, t_{i-1} + h + 1), t_i + h], so the union is a
 set of disjoint pieces.  Each piece adds +1 at its start and -1 one
 millisecond after its end, and the count at x is the running sum of those
-deltas up to x.  Every step is a lag or a running sum, computed per time
-bucket (see :mod:`netsift.operators.prefix`), so a hot host or pair is spread
-over many tasks and the cost is a few sorts of 4 rows per flow.
+deltas up to x.  Every step is a lag or a running sum; when a host is too busy
+for one task they run per time bucket (see :mod:`netsift.operators.prefix`),
+so a hot host or pair is spread over many tasks.  The cost is a few sorts of
+a handful of rows per flow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.operators.prefix import bucketed_lag, bucketed_running_sum
 from netsift.schemas import FAN_COLUMNS
 
 
-def fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -> DataFrame:
+def fan_metrics(
+    flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000, max_host_rows: int = 2_000_000
+) -> DataFrame:
     """Exact fan counts per flow: ``flow_id`` plus the four ``FAN_COLUMNS`` (bigint).
 
     ``flows`` needs ``flow_id``, ``src_ip``, ``dst_ip`` and
-    ``bidirectional_first_seen_ms``; flow ids must be unique.  ``bucket_ms``
-    only controls parallelism, never the result.
+    ``bidirectional_first_seen_ms``; flow ids must be unique.  When some host
+    has more than ``max_host_rows`` edges the scans run per ``bucket_ms`` time
+    bucket; otherwise per host.  Neither choice changes the result.
     """
     half = (window_s * 1000) // 2
     base = flows.select(
@@ -53,7 +57,12 @@ def fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -
         ).alias("e"),
         "t",
     ).select("e.role", "e.host", "e.peer", "t")
-    edges = bucketed_lag(edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t")
+    busiest = edges.groupBy("role", "host").count().agg(F.max("count")).first()[0] or 0
+    split = busiest > max_host_rows
+    if split:
+        edges = bucketed_lag(edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t")
+    else:
+        edges = edges.withColumn("prev_t", F.lag("t").over(Window.partitionBy("role", "host", "peer").orderBy("t")))
     start = F.when(F.col("prev_t").isNull(), F.col("t") - half).otherwise(
         F.greatest(F.col("t") - half, F.col("prev_t") + half + 1)
     )
@@ -95,8 +104,12 @@ def fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -
     ).select(
         "p.role", "p.host", F.col("t").alias("time"), F.lit(0).alias("delta"), F.lit(1).alias("kind"), "flow_id", "p.which"
     )
-    rows = events.unionByName(probes).withColumn("b", bucket("time"))
-    counted = bucketed_running_sum(rows, ["role", "host"], "b", ["time", "kind"], "delta", "cnt")
+    rows = events.unionByName(probes)
+    if split:
+        counted = bucketed_running_sum(rows.withColumn("b", bucket("time")), ["role", "host"], "b", ["time", "kind"], "delta", "cnt")
+    else:
+        running = Window.partitionBy("role", "host").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, 0)
+        counted = rows.withColumn("cnt", F.sum("delta").over(running))
     per_flow = counted.filter(F.col("kind") == 1).groupBy("flow_id").agg(
         *[F.max(F.when(F.col("which") == c, F.col("cnt"))).cast("bigint").alias(c) for c in FAN_COLUMNS]
     )

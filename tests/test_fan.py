@@ -12,10 +12,10 @@ def test_hand_computed_window(spark):
     assert got == {1: (2, 1, 1, 1), 2: (3, 1, 1, 0), 3: (2, 1, 1, 0), 4: (1, 1, 1, 3), 5: (2, 1, 1, 0)}
 
 
-def test_bucket_width_does_not_change_counts(spark, small_dir):
+def test_split_plan_does_not_change_counts(spark, small_dir):
     flows = load_flows(spark, small_dir)
-    a = fan_metrics(flows, bucket_ms=60_000)
-    b = fan_metrics(flows, bucket_ms=1_000)
+    a = fan_metrics(flows)
+    b = fan_metrics(flows, bucket_ms=1_000, max_host_rows=1)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
