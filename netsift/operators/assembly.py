@@ -99,11 +99,11 @@ def assign_flows(
 
     def running_max(df: DataFrame, value: Column, out: str) -> DataFrame:
         if split:
-            return bucketed_running_max(df, KEY, "_tb", order, value, out)
+            return bucketed_running_max(df, KEY, "_tb", order, value, out, max_rows=0)
         return df.withColumn(out, F.max(value).over(running))
 
     if split:
-        lagged = bucketed_lag(keyed, KEY, "_tb", "ts_ms", "_prev", tie_breakers=["packet_no"])
+        lagged = bucketed_lag(keyed, KEY, "_tb", "ts_ms", "_prev", tie_breakers=["packet_no"], max_rows=0)
     else:
         lagged = keyed.withColumn("_prev", F.lag("ts_ms").over(per_key))
     idle_cut = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) >= F.lit(idle_ms))
@@ -211,8 +211,10 @@ def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000, max_flow_rows: int =
     busiest = staged.groupBy(*flow).count().agg(F.max("count")).first()[0] or 0
     if busiest > max_flow_rows:
         # Previous packet time over the whole flow and within its direction, per time bucket.
-        lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"])
-        lagged = bucketed_lag(lagged, [*flow, "_from_a"], "_pb", "ts_ms", "_prev_dir", tie_breakers=["packet_no"])
+        lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"], max_rows=0)
+        lagged = bucketed_lag(
+            lagged, [*flow, "_from_a"], "_pb", "ts_ms", "_prev_dir", tie_breakers=["packet_no"], max_rows=0
+        )
     else:
         w_all = Window.partitionBy(*flow).orderBy("ts_ms", "packet_no")
         w_dir = Window.partitionBy(*flow, "_from_a").orderBy("ts_ms", "packet_no")

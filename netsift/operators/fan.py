@@ -60,7 +60,9 @@ def fan_metrics(
     busiest = edges.groupBy("role", "host").count().agg(F.max("count")).first()[0] or 0
     split = busiest > max_host_rows
     if split:
-        edges = bucketed_lag(edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t")
+        edges = bucketed_lag(
+            edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t", max_rows=0
+        )
     else:
         edges = edges.withColumn("prev_t", F.lag("t").over(Window.partitionBy("role", "host", "peer").orderBy("t")))
     start = F.when(F.col("prev_t").isNull(), F.col("t") - half).otherwise(
@@ -106,7 +108,9 @@ def fan_metrics(
     )
     rows = events.unionByName(probes)
     if split:
-        counted = bucketed_running_sum(rows.withColumn("b", bucket("time")), ["role", "host"], "b", ["time", "kind"], "delta", "cnt")
+        counted = bucketed_running_sum(
+            rows.withColumn("b", bucket("time")), ["role", "host"], "b", ["time", "kind"], "delta", "cnt", max_rows=0
+        )
     else:
         running = Window.partitionBy("role", "host").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, 0)
         counted = rows.withColumn("cnt", F.sum("delta").over(running))

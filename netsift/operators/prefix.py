@@ -17,6 +17,23 @@ def _cols(names):
     return [F.col(n) for n in names]
 
 
+# Keys with at most this many rows are scanned with a plain per-key window.
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def fits_one_task(df: DataFrame, partition_cols: list[str], max_rows: int) -> bool:
+    """True when no key holds more than ``max_rows`` rows (one small aggregation)."""
+    if max_rows <= 0:
+        return False
+    grouped = df.groupBy(*partition_cols) if partition_cols else df.groupBy()
+    busiest = grouped.count().agg(F.max("count")).first()[0] or 0
+    return busiest <= max_rows
+
+
+def _window(partition_cols):
+    return Window.partitionBy(*_cols(partition_cols)) if partition_cols else Window.partitionBy()
+
+
 def bucketed_running_sum(
     df: DataFrame,
     partition_cols: list[str],
@@ -24,14 +41,19 @@ def bucketed_running_sum(
     order_cols: list[str | Column],
     value_col: str | list[str],
     out_col: str | list[str],
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Inclusive running sums of value columns in (bucket, order) order within a key.
 
     Equal to ``sum(value).over(partitionBy(key).orderBy(bucket, order).rowsBetween(
-    unboundedPreceding, currentRow))`` but never sorts a whole key in one task.
+    unboundedPreceding, currentRow))``; a key with more than ``max_rows`` rows is
+    never sorted in one task.
     """
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
+    if fits_one_task(df, partition_cols, max_rows):
+        w = _window(partition_cols).orderBy(bucket_col, *order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({o: F.sum(v).over(w) for v, o in zip(values, outs)})
     per_bucket = df.groupBy(*partition_cols, bucket_col).agg(
         *[F.sum(v).alias(f"_bucket_sum{i}") for i, v in enumerate(values)]
     )
@@ -82,11 +104,16 @@ def bucketed_rank(
     bucket_col: str,
     order_cols: list[str | Column],
     out_col: str,
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
-    """1-based row number in (bucket, order) order within a key, computed per bucket.
+    """1-based row number in (bucket, order) order within a key, computed per bucket
+    when a key has more than ``max_rows`` rows.
 
     ``order_cols`` must break all ties inside a bucket for the rank to be deterministic.
     """
+    if fits_one_task(df, partition_cols, max_rows):
+        w = _window(partition_cols).orderBy(bucket_col, *order_cols)
+        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     per_bucket = df.groupBy(*partition_cols, bucket_col).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.partitionBy(*_cols(partition_cols)).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1
@@ -111,13 +138,17 @@ def bucketed_lag(
     order_col: str,
     out_col: str,
     tie_breakers: list[str] | None = None,
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Previous value of ``order_col`` within a key (null for the first row).
 
-    The first row of a bucket takes the largest value of the nearest earlier
-    non-empty bucket.  Tied order values give a previous value equal to the
-    current one, whichever tied row comes first.
+    For a key with more than ``max_rows`` rows, the first row of a bucket takes
+    the largest value of the nearest earlier non-empty bucket.  Tied order
+    values give a previous value equal to the current one.
     """
+    if fits_one_task(df, partition_cols, max_rows):
+        w = _window(partition_cols).orderBy(bucket_col, order_col, *(tie_breakers or []))
+        return df.withColumn(out_col, F.lag(order_col).over(w))
     per_bucket = df.groupBy(*partition_cols, bucket_col).agg(F.max(order_col).alias("_bucket_max"))
     by_bucket = Window.partitionBy(*_cols(partition_cols)).orderBy(bucket_col)
     prev_bucket = per_bucket.select(
@@ -144,14 +175,21 @@ def bucketed_running_max(
     value_col: str | Column,
     out_col: str,
     inclusive: bool = True,
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Running maximum of ``value_col`` in (bucket, order) order within a key.
 
     With ``inclusive=False`` the current row is left out (maximum over strictly
-    earlier rows; null for the first).  Nulls are ignored.
+    earlier rows; null for the first).  Nulls are ignored.  Keys with more than
+    ``max_rows`` rows are scanned per bucket.
     """
     value = F.col(value_col) if isinstance(value_col, str) else value_col
     staged = df.withColumn("_rm_v", value)
+    if fits_one_task(df, partition_cols, max_rows):
+        w = _window(partition_cols).orderBy(bucket_col, *order_cols).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1
+        )
+        return staged.withColumn(out_col, F.max("_rm_v").over(w)).drop("_rm_v")
     per_bucket = staged.groupBy(*partition_cols, bucket_col).agg(F.max("_rm_v").alias("_bucket_max"))
     before = Window.partitionBy(*_cols(partition_cols)).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1

@@ -16,7 +16,7 @@ def _data(spark):
 
 def test_running_sum_equals_window(spark):
     df = _data(spark)
-    got = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s").select("id", "s")
+    got = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s", max_rows=0).select("id", "s")
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     exp = df.select("id", F.sum("v").over(w).alias("s"))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
@@ -27,7 +27,16 @@ def test_rank_lag_and_max_equal_window(spark):
     w = Window.partitionBy("k").orderBy("t", "id")
     exp = df.select("id", F.row_number().over(w).alias("r"), F.lag("t").over(w).alias("p"),
                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
-    got = bucketed_rank(df, ["k"], "b", ["t", "id"], "r")
-    got = bucketed_lag(got, ["k"], "b", "t", "p", tie_breakers=["id"])
-    got = bucketed_running_max(got, ["k"], "b", ["t", "id"], "v", "m", inclusive=False).select("id", "r", "p", "m")
+    got = bucketed_rank(df, ["k"], "b", ["t", "id"], "r", max_rows=0)
+    got = bucketed_lag(got, ["k"], "b", "t", "p", tie_breakers=["id"], max_rows=0)
+    got = bucketed_running_max(got, ["k"], "b", ["t", "id"], "v", "m", inclusive=False, max_rows=0).select(
+        "id", "r", "p", "m"
+    )
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_plain_path_equals_split_path(spark):
+    df = _data(spark)
+    a = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s").select("id", "s")
+    b = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s", max_rows=0).select("id", "s")
+    assert a.exceptAll(b).count() == 0
