@@ -20,6 +20,7 @@ from netsift.sources.captures import (
     write_quarantine,
 )
 from netsift.sources.tables import read_table
+from netsift.sources.versions import write_once
 
 
 class PacketPreparation:
@@ -32,7 +33,7 @@ class PacketPreparation:
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.work_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -139,11 +140,11 @@ def incremental_capture_ingest(
     """Ingest listed captures not yet recorded in ``out_dir/ingested``, a batch at a time.
 
     Each batch writes its typed packets and assembled flows to its own folder
-    (``packets/batch=<first>_<last>``, ``flows/batch=...``), replacing that
-    folder only, and then appends its capture ids to the ingest record.  A
-    run that stops after any batch resumes with the captures it had not
-    recorded; a batch cut short before its record is written is redone and
-    its folder replaced, so no capture is counted twice or lost.  Readers
+    (``packets/batch=<first>_<last>``, ``flows/batch=...``) once, and then
+    appends its capture ids to the ingest record.  A run that stops after any
+    batch resumes with the captures it had not recorded; a batch cut short
+    before its record is written is redone, reusing a folder that completed,
+    so no capture is counted twice or lost and nothing is deleted.  Readers
     only see captures present in the record.  Returns per recorded capture
     the packets and flows ingested.
     """
@@ -162,9 +163,9 @@ def incremental_capture_ingest(
         name = f"batch={key}"
         chosen = packets.filter(F.col("capture_id").isin(batch))
         typed = normalize_packets(chosen, captures)
-        typed.write.mode("overwrite").parquet(f"{out_dir}/packets/{name}")
+        write_once(typed, f"{out_dir}/packets/{name}")
         stored = spark.read.parquet(f"{out_dir}/packets/{name}")
-        flow_table(assign_flows(stored)).write.mode("overwrite").parquet(f"{out_dir}/flows/{name}")
+        write_once(flow_table(assign_flows(stored)), f"{out_dir}/flows/{name}")
         spark.createDataFrame([(c, key) for c in batch], "capture_id long, batch string").write.mode("append").parquet(
             record_path
         )

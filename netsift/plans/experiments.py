@@ -63,7 +63,7 @@ def cv_rows(inputs: ModelInputs, application: str = "HTTP") -> DataFrame:
     """Training rows of one application with their own seeded stratified folds, persisted."""
     rows = inputs.train(inputs.application(application)).drop("fold")
     path = work_path(inputs.spark, "cv_rows")
-    stratified_folds(rows).write.mode("overwrite").parquet(path)
+    stratified_folds(rows).write.mode("errorifexists").parquet(path)
     return inputs.spark.read.parquet(path)
 
 
@@ -112,7 +112,7 @@ def forest_tree_cross_validation(inputs: ModelInputs, application: str = "HTTP",
         held = rows.filter(F.col("fold") == f)
         pred = forest_predictions(model, held, ["flow_id", "label", "fold"]).withColumn("trees", F.lit(t))
         path = work_path(inputs.spark, "forest_cv")
-        pred.write.mode("overwrite").parquet(path)
+        pred.write.mode("errorifexists").parquet(path)
         return inputs.spark.read.parquet(path)
 
     parts = _parallel(run, [(t, f) for t in trees for f in range(5)])
@@ -159,12 +159,12 @@ def anomaly_grid(
     scaled = scaled_for_isolation(inputs, inputs.application(application))
     train = inputs.train(scaled)
     path = work_path(inputs.spark, "anomaly_rows")
-    train.write.mode("overwrite").parquet(path)
+    train.write.mode("errorifexists").parquet(path)
     train = inputs.spark.read.parquet(path)
     model = fit_isolation_forest(train, MODEL_FEATURES, trees=max(trees))
     scored = score_isolation_forest(model, train, ["flow_id", "label"], prefixes=list(trees))
     spath = work_path(inputs.spark, "anomaly_scores")
-    scored.write.mode("overwrite").parquet(spath)
+    scored.write.mode("errorifexists").parquet(spath)
     scored = inputs.spark.read.parquet(spath)
     specs = {f"{t}_{c}": (f"score_{t}", 1.0 - c) for t in trees for c in contaminations}
     thresholds = exact_quantiles(scored, specs)
@@ -291,9 +291,9 @@ def all_app_classification(inputs: ModelInputs) -> DataFrame:
     holdout.append(_report(forest_pred, "random_forest"))
     spark.createDataFrame(
         holdout, "model string, accuracy double, precision double, recall double, f1 double, auc double"
-    ).write.mode("overwrite").parquet(f"{out}/holdout_report")
-    validation_curve(inputs).write.mode("overwrite").parquet(f"{out}/validation_curve")
-    M.fold_metrics(out_of_fold_predictions(inputs), ["fold"]).write.mode("overwrite").parquet(f"{out}/fold_report")
+    ).write.mode("errorifexists").parquet(f"{out}/holdout_report")
+    validation_curve(inputs).write.mode("errorifexists").parquet(f"{out}/validation_curve")
+    M.fold_metrics(out_of_fold_predictions(inputs), ["fold"]).write.mode("errorifexists").parquet(f"{out}/fold_report")
     return application_error_analysis(forest_pred, inputs.table)
 
 

@@ -69,7 +69,7 @@ class ModelInputs:
     def table(self) -> DataFrame:
         matrix = split_and_folds(self.prep.model_matrix())
         path = self.prep.stage_path("model_input")
-        matrix.write.mode("overwrite").parquet(path)
+        matrix.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def application(self, name: str) -> DataFrame:
@@ -173,8 +173,7 @@ class ForestRun:
     @cached_property
     def model_path(self) -> str:
         path = self.inputs.prep.stage_path("forest_model")
-        save_model(self.model, path)
-        return path
+        return save_model(self.model, path)
 
     def predictions(self, model=None) -> DataFrame:
         return forest_predictions(model or self.model, self.inputs.test(), ["flow_id", "label"])
@@ -225,7 +224,7 @@ def isolation_predictions(
 ) -> DataFrame:
     scaled = scaled_for_isolation(inputs, inputs.application(application))
     path = work_path(inputs.spark, "isolation_scaled")
-    scaled.write.mode("overwrite").parquet(path)
+    scaled.write.mode("errorifexists").parquet(path)
     scaled = inputs.spark.read.parquet(path)
     train = inputs.train(scaled)
     model = fit_isolation_forest(train, MODEL_FEATURES, trees=trees)

@@ -65,7 +65,7 @@ class FlowPreparation:
         if not (self.keep_stages or required):
             return df
         path = f"{self.work_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def stage_path(self, name: str) -> str:

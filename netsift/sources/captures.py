@@ -68,10 +68,10 @@ def quarantined_frames(packets: DataFrame, captures: DataFrame) -> DataFrame:
 def write_quarantine(packets: DataFrame, captures: DataFrame, path: str) -> DataFrame:
     """Write the set-aside frames under ``path/frames`` and their counts per capture under ``path/counts``."""
     frames = quarantined_frames(packets, captures)
-    frames.write.mode("overwrite").parquet(f"{path}/frames")
+    frames.write.mode("errorifexists").parquet(f"{path}/frames")
     stored = packets.sparkSession.read.parquet(f"{path}/frames")
     counts = stored.groupBy("capture_id", "reason").agg(F.count(F.lit(1)).alias("frames"))
-    counts.write.mode("overwrite").parquet(f"{path}/counts")
+    counts.write.mode("errorifexists").parquet(f"{path}/counts")
     return packets.sparkSession.read.parquet(f"{path}/counts")
 
 

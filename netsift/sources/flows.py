@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from netsift.functions.columns import normalized_name
 from netsift.schemas import FLOW_COLUMNS, FLOW_CORE_COLUMNS
+from netsift.sources.versions import current_version, write_once, write_versioned
 
 
 def normalize_flows(records: DataFrame, keep_exported_at: bool = False) -> DataFrame:
@@ -62,23 +63,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a stage, replacing whatever the folder held."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write a stage as the new current version of ``path`` (earlier versions stay, unread)."""
+    return write_versioned(df, path, partition_by, fmt)
 
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stage back with a fixed schema."""
+    """Read the current version of a stage with a fixed schema."""
     reader = spark.read.schema(schema)
+    folder = current_version(spark, path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.parquet(path)
+        return reader.option("header", True).csv(folder)
+    return reader.parquet(folder)
 
 
 def drop_identifiers(df: DataFrame) -> DataFrame:
@@ -96,6 +92,9 @@ def drop_identifiers(df: DataFrame) -> DataFrame:
 def publish_feature_store(final: DataFrame, path: str) -> None:
     """Replace the whole feature store, partitioned by application.
 
+    The new store is a new version under ``path``; readers switch to it once
+    it is complete, and the previous version is left untouched.
+
     The partition column holds the application name trimmed and lower-cased,
     null as 'unknown', so that a fetch prunes to one folder; the stored name
     is kept as ``application_name``.
@@ -103,12 +102,12 @@ def publish_feature_store(final: DataFrame, path: str) -> None:
     published = drop_identifiers(final).withColumn(
         "app", F.coalesce(normalized_name("application_name"), F.lit("unknown"))
     )
-    published.write.mode("overwrite").partitionBy("app").parquet(path)
+    write_versioned(published, path, partition_by=["app"])
 
 
 def scan_feature_store(spark: SparkSession, path: str, application: str | None = None) -> DataFrame:
-    """Read the feature store, optionally one application (a partition-pruned scan)."""
-    df = spark.read.parquet(path)
+    """Read the current feature store, optionally one application (a partition-pruned scan)."""
+    df = spark.read.parquet(current_version(spark, path))
     if application is not None:
         df = df.filter(F.col("app") == F.lit(application.strip().lower()))
     return df
@@ -117,12 +116,12 @@ def scan_feature_store(spark: SparkSession, path: str, application: str | None =
 def merge_flow_batch(batch: DataFrame, table_path: str, batch_key: str) -> None:
     """Merge one export batch into the flow table.
 
-    The table is a folder of batch folders; a batch writes only its own folder,
-    replacing it, so merging the same batch again changes nothing.  Readers
-    collapse rows per flow id with :func:`read_merged_flows`.
+    The table is a folder of batch folders; a batch is written once to its own
+    folder, so merging the same batch again changes nothing.  Readers collapse
+    rows per flow id with :func:`read_merged_flows`.
     """
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in batch_key)
-    batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={safe}")
+    write_once(batch, f"{table_path.rstrip('/')}/batch={safe}")
 
 
 def read_merged_flows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
@@ -134,4 +133,4 @@ def read_merged_flows(spark: SparkSession, table_path: str, schema: T.StructType
 def compact_flow_table(spark: SparkSession, table_path: str, schema: T.StructType, out_path: str) -> None:
     """Write the merged view of a flow table as one compacted batch folder elsewhere."""
     merged = read_merged_flows(spark, table_path, schema)
-    merged.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch=compacted")
+    write_once(merged, f"{out_path.rstrip('/')}/batch=compacted")

@@ -40,6 +40,6 @@ def read_ground_truth(truth: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_ground_truth(truth: DataFrame, quarantine_path: str) -> tuple[DataFrame, int]:
     """Validate, write rejected rows to ``quarantine_path`` and return (valid, rejected count)."""
     valid, rejected = read_ground_truth(truth)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
     count = rejected.sparkSession.read.parquet(quarantine_path).count()
     return valid, count

@@ -6,8 +6,8 @@ Every job is restartable from its checkpoint folder:
   ``dropDuplicatesWithinWatermark`` keyed by flow id; the dedupe state lives in
   the checkpoint, so a copy arriving after a restart is still dropped;
 * ``foreachBatch`` sinks write each micro-batch to its own ``batch_id=<n>``
-  folder with overwrite, so a batch replayed after a crash replaces its own
-  output instead of adding to it;
+  folder once, so a batch replayed after a crash finds its completed output
+  and adds nothing;
 * the alert job uses the exactly-once Parquet file sink.
 
 The event-time watermark allows records up to ``lateness`` behind the newest
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netsift.models.forest import forest_predictions
 from netsift.operators.labeling import label_flows
 from netsift.schemas import FLOW_RECORD_SCHEMA
+from netsift.sources.versions import write_once
 
 DEFAULT_LATENESS = "7 hours"
 
@@ -46,7 +47,7 @@ def with_event_time(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> Dat
 
 def _batch_writer(out_path: str, transform):
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        write_once(transform(batch), f"{out_path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
