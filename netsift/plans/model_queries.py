@@ -170,10 +170,15 @@ class ForestRun:
     def model(self):
         return fit_forest(self.inputs.train(), MODEL_FEATURES, **self.settings)
 
+    @property
+    def model_store(self) -> str:
+        """Folder holding the saved versions of the model."""
+        return self.inputs.prep.stage_path("forest_model")
+
     @cached_property
     def model_path(self) -> str:
-        path = self.inputs.prep.stage_path("forest_model")
-        return save_model(self.model, path)
+        """Folder of the saved model version (saved on first use)."""
+        return save_model(self.model, self.model_store)
 
     def predictions(self, model=None) -> DataFrame:
         return forest_predictions(model or self.model, self.inputs.test(), ["flow_id", "label"])
@@ -203,7 +208,8 @@ def save_and_score_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = ForestRun(ModelInputs(spark, tables_dir))
     before = run.predictions().withColumnsRenamed({"prediction": "p0", "score": "s0"})
-    reloaded = load_model(run.model_path)
+    _ = run.model_path
+    reloaded = load_model(run.model_store)
     after = run.predictions(reloaded)
     joined = after.join(before.drop("label"), "flow_id")
     bad = joined.filter((F.col("p0") != F.col("prediction")) | (F.abs(F.col("s0") - F.col("score")) > 1e-12)).count()
