@@ -158,13 +158,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
     # The model travels with the task: a few thousand weights for each machine.
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        column = pa.array(texts, pa.large_string())
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(column: pa.Array) -> pa.Array:
         found = [_decide(model, _margins(model, piece)) for _, piece in text_pieces(column)]
-        return pd.DataFrame({"lang_pred": np.concatenate([x[0] for x in found]), "score": np.concatenate([x[1] for x in found])}) if found else pd.DataFrame({"lang_pred": [], "score": []})
+        langs = pa.array([x for lang, _ in found for x in lang], pa.string())
+        return pa.StructArray.from_arrays([langs, pa.array([x for _, score in found for x in score], pa.float64())], ["lang_pred", "score"])
 
     found = kept.withColumns({"_letters": has_letter, "_found": predict("text")})
     return found.withColumns(

@@ -113,7 +113,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def text_pieces(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
+def text_pieces(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Slices of a text column of about ``most_bytes``, with the number of their first row.
 
     A longer text is a slice of its own, so memory follows the longest text and not the batch.
