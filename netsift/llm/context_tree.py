@@ -1,10 +1,10 @@
 """Scores texts with a language model of bytes: context-tree weighting.
 
 Each byte is coded as eight binary decisions.  For every decision, and every context of
-up to three preceding bytes, the training texts give counts of zeros and ones and from
+up to four preceding bytes, the training texts give counts of zeros and ones and from
 them a Krichevsky-Trofimov estimate.  The weighting mixes the estimates of all depths by
 how well each of them, and the deeper ones below it, coded the training texts.  The
-mixture is worked out once for each sequence of four bytes; a text's score is a sum of
+mixture is worked out once for each sequence of five bytes; a text's score is a sum of
 table entries.
 """
 
@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from netsift.llm.words import LOWER, find_words, hash_spans, text_buffer, text_pieces
 from netsift.session import materialize
 
-_DEPTH = 3
+#: Preceding bytes that the model looks at, at most.
+_DEPTH = 4
 
 
 def _sequences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Every byte with the three before it as one number, the nearest ones in the lowest bits but the last."""
-    small = LOWER[raw].astype(np.uint32)
+    """Every byte with the four before it as one number, the nearest ones in the lowest bits but the last."""
+    small = LOWER[raw].astype(np.uint64)
     place = np.arange(len(raw)) - np.repeat(offsets[:-1], np.diff(offsets))
     out = small.copy()
     for back in range(1, _DEPTH + 1):
-        out[back:] |= np.where(place[back:] >= back, small[:-back], np.uint32(0)) << np.uint32(8 * back)
+        out[back:] |= np.where(place[back:] >= back, small[:-back], np.uint64(0)) << np.uint64(8 * back)
     return out
 
 
@@ -41,10 +42,10 @@ def _sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
 
 
 def count_sequences(texts: DataFrame) -> DataFrame:
-    """How often each sequence of four bytes stands in all texts: sequence, count."""
+    """How often each sequence of five bytes stands in all texts: sequence, count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for batch in batches:
             for _, part in text_pieces(batch["text"]):
                 found = np.unique(_sequences(*text_buffer(part)), return_counts=True)
@@ -60,7 +61,7 @@ def count_sequences(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class ByteModel:
-    """Log10 probability of a byte after three others; a backing-off chain for sequences never seen."""
+    """Log10 probability of a byte after some others; a backing-off chain for sequences never seen."""
 
     known: list[np.ndarray]
     values: list[np.ndarray]
@@ -69,8 +70,8 @@ class ByteModel:
         """Log10 probability of the last byte of each sequence."""
         out = np.full(len(sequences), -8 * log10(2))
         left = np.arange(len(sequences))
-        for depth in range(_DEPTH, -1, -1):
-            keys = sequences[left] & np.uint32((1 << 8 * (depth + 1)) - 1)
+        for depth in range(len(self.known) - 1, -1, -1):
+            keys = sequences[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
             at = np.minimum(np.searchsorted(self.known[depth], keys), len(self.known[depth]) - 1)
             hit = self.known[depth][at] == keys
             out[left[hit]] = self.values[depth][at[hit]]
@@ -99,24 +100,24 @@ def _estimate_cost(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - 2 * _LGAMMA_HALF - _log_gamma(zeros + ones + 1.0)
 
 
-def fit_byte_model(sequences: np.ndarray, counts: np.ndarray) -> ByteModel | None:
-    """Weigh the contexts of all depths, given how often each sequence of four bytes occurs."""
+def fit_byte_model(sequences: np.ndarray, counts: np.ndarray, deepest: int = _DEPTH) -> ByteModel | None:
+    """Weigh the contexts of all depths, given how often each sequence of ``deepest`` + 1 bytes occurs."""
     if not len(sequences):
         return None
-    known = [np.unique(sequences & np.uint32((1 << 8 * (d + 1)) - 1)) for d in range(_DEPTH + 1)]
+    known = [np.unique(sequences & np.uint64((1 << 8 * (d + 1)) - 1)) for d in range(deepest + 1)]
     values = [np.zeros(len(k)) for k in known]
     for bit in range(7, -1, -1):
         # A decision is the context with the higher bits of the byte; its two outcomes are the next bit.
-        nodes, sums, weighted, stop = [], [], [None] * (_DEPTH + 1), [None] * (_DEPTH + 1)
-        for depth in range(_DEPTH + 1):
-            keys = (sequences & np.uint32((1 << 8 * (depth + 1)) - 1)).astype(np.int64) >> bit
+        nodes, sums, weighted, stop = [], [], [None] * (deepest + 1), [None] * (deepest + 1)
+        for depth in range(deepest + 1):
+            keys = (sequences & np.uint64((1 << 8 * (depth + 1)) - 1)).astype(np.int64) >> bit
             found, where = np.unique(keys >> 1, return_inverse=True)
             ones = np.bincount(where, counts * (keys & 1), len(found))
             nodes.append(found)
             sums.append((np.bincount(where, counts, len(found)) - ones, ones))
-        for depth in range(_DEPTH, -1, -1):
+        for depth in range(deepest, -1, -1):
             alone = _estimate_cost(*sums[depth])
-            if depth == _DEPTH:
+            if depth == deepest:
                 weighted[depth], stop[depth] = alone, np.ones(len(alone))
                 continue
             # The deeper contexts of a node differ in one more byte above its own.
@@ -126,7 +127,7 @@ def fit_byte_model(sequences: np.ndarray, counts: np.ndarray) -> ByteModel | Non
             weighted[depth] = np.logaddexp(alone, below) - np.log(2)
             stop[depth] = np.exp(alone - np.logaddexp(alone, below))
         chance = None
-        for depth in range(_DEPTH + 1):
+        for depth in range(deepest + 1):
             zeros, ones = sums[depth]
             own = (ones + 0.5) / (zeros + ones + 1)
             # ``deeper``: what the contexts up to here give, and the weight that is left for deeper ones.
@@ -145,6 +146,17 @@ def fit_byte_model(sequences: np.ndarray, counts: np.ndarray) -> ByteModel | Non
     return ByteModel(known, values)
 
 
+def _fit_bounded(train: DataFrame, most_sequences: int) -> ByteModel | None:
+    """The deepest model whose table has at most ``most_sequences`` rows, or the one of single bytes."""
+    found, depth = materialize(count_sequences(train), "sequences"), _DEPTH
+    while depth and found.count() > most_sequences:
+        depth -= 1
+        shorter = F.col("sequence").bitwiseAND((1 << 8 * (depth + 1)) - 1)
+        found = found.groupBy(shorter.alias("sequence")).agg(F.sum("count").alias("count"))
+    table = found.toArrow().sort_by("sequence")
+    return fit_byte_model(table["sequence"].to_numpy().astype(np.uint64), table["count"].to_numpy(), depth)
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     """How often each word stands in all texts, by its hash: word, count."""
 
@@ -195,7 +207,7 @@ def _score_rows(docs: DataFrame, model: ByteModel | None, common: np.ndarray, co
     return docs.select("row", "text").mapInArrow(run, kind)
 
 
-def score_texts(docs: DataFrame, common_share: float = 1e-6) -> DataFrame:
+def score_texts(docs: DataFrame, common_share: float = 1e-6, most_sequences: int = 5_000_000) -> DataFrame:
     """Scores of all texts (columns row, text, train): the byte model's and that of single words.
 
     Learns from the rows where ``train`` is true.  Gives row, n_tokens (words and one end), n_known
@@ -204,11 +216,11 @@ def score_texts(docs: DataFrame, common_share: float = 1e-6) -> DataFrame:
     with score 0.  Rows with the same ``row`` must have the same text; they give one row.
 
     Words that make up at least ``common_share`` of all tokens travel to every task, at most
-    1 / ``common_share`` of them; the counts of all others are joined.
+    1 / ``common_share`` of them; the counts of all others are joined.  The byte model travels too: where
+    the texts have more than ``most_sequences`` sequences, it looks at fewer preceding bytes.
     """
     train = docs.where("train")
-    found = count_sequences(train).toArrow().sort_by("sequence")
-    model = fit_byte_model(found["sequence"].to_numpy().astype(np.uint32), found["count"].to_numpy())
+    model = _fit_bounded(train, most_sequences)
     counts = materialize(_count_words(train), "word_counts")
     ends = train.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
