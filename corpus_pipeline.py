@@ -16,6 +16,7 @@ from netsift.llm.language import UNDETERMINED, fit_language_model, identify_lang
 from netsift.llm.leaks import find_leaks, question_and_answer
 from netsift.llm.mixing import mix_sources
 from netsift.llm.secrets import mask_secrets
+from netsift.llm.tables import join_by_id
 from netsift.session import materialize
 
 
@@ -33,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark table."""
     leaks = find_leaks(docs, question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return join_by_id(docs, leaks, "left_anti")
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.tables import in_small_batches
 from netsift.llm.words import LOWER, find_words, hash_spans, text_buffer, text_pieces
 from netsift.session import materialize
 
@@ -219,7 +220,7 @@ def score_texts(docs: DataFrame, common_share: float = 1e-6, most_sequences: int
     1 / ``common_share`` of them; the counts of all others are joined.  The byte model travels too: where
     the texts have more than ``most_sequences`` sequences, it looks at fewer preceding bytes.
     """
-    train = docs.where("train")
+    train = in_small_batches(docs).where("train")
     model = _fit_bounded(train, most_sequences)
     counts = materialize(_count_words(train), "word_counts")
     ends = train.count()

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.llm.components import connected_components
+from netsift.llm.tables import in_small_batches, join_by_id
 from netsift.llm.words import mix, shingles, text_pieces, word_hashes
 from netsift.session import materialize
 
@@ -32,8 +33,8 @@ _LOAD_BITS = 18
 _BLOCK = 1024
 #: Sets above this size are always heavy; their subsets are too many for any boundary.
 _LARGEST_LIGHT = 24
-#: Members of a list that are compared with all others at once; shorter lists are done after that.
-_LEADERS = 32
+#: Members of a list that are compared with all others, step by step; shorter lists are done after that.
+_LEADERS = (2, 32)
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -170,9 +171,8 @@ def _pairs(some: DataFrame, lists: DataFrame, which: Column, share: Fraction) ->
 
 def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int, share: Fraction) -> DataFrame:
     """The pairs (a, b) of set ids whose whole n-gram sets are similar enough."""
-    pairs = materialize(pairs, "candidates")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = described.join(named, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    texts = described.join(named, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +183,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int
                 grams = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([g for _, g in some])))
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in some], pa.int64()), grams], ["set_id", "grams"])
 
-    sets = docs.join(texts, "doc_id", "left_semi").select("text").mapInArrow(run, "set_id long, grams array<long>")
+    sets = join_by_id(docs, texts, "left_semi").select("text").mapInArrow(run, "set_id long, grams array<long>")
     sets = materialize(sets, "sets")
     both = pairs.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("other")), "b")
     both = both.join(sets.select(F.col("set_id").alias("a"), "grams"), "a")
@@ -197,6 +197,14 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
 
 
+def _apart(members: DataFrame, roots: DataFrame, with_main: bool) -> DataFrame:
+    """Members of the lists that still hold several components, with their own and if asked the list's main one."""
+    members = materialize(_with_roots(members, roots), "members")
+    main = members.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("roots"))
+    main = main.where("roots > 1").select("key", *([F.col("most.root").alias("main")] if with_main else []))
+    return materialize(members.join(main, "key"), "apart")
+
+
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -206,7 +214,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     component is null).  Repeated rows are repeated in the result.
     """
     share = Fraction(percent, 100)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = materialize(_describe(docs, words), "described")
     taking_part = described.where("doc_id is not null and set_id is not null")
     docs = docs.where("doc_id is not null and text is not null")
@@ -222,16 +230,19 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         }
     )
     lists = materialize(lists.where("mixed").drop("mixed"), "lists")
-    leaders = lists.where(F.col("rank") <= _LEADERS)
-    links = _verified(_pairs(leaders, lists, F.col("x.rank") < F.col("y.rank"), share), docs, taking_part, words, share)
-    roots = connected_components(links)
-
-    members = materialize(_with_roots(lists.where(F.col("rank") > _LEADERS), roots), "members")
-    main = members.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    apart = members.join(main.where("roots > 1"), "key").where("root != main.root").drop("main", "roots")
-    rest = materialize(_pairs(apart, members, F.col("x.root") != F.col("y.root"), share), "rest")
-    if not rest.isEmpty():
-        roots = connected_components(links.unionByName(_verified(rest, docs, taking_part, words, share)))
+    links, roots, done = None, None, 0
+    for upto in (*_LEADERS, None):
+        # Pairs with a member up to rank ``done`` have been compared; those in one component need not be.
+        members = lists.where(F.col("rank") > done) if roots is None else _apart(lists.where(F.col("rank") > done), roots, upto is None)
+        some = members.where(F.col("rank") <= upto) if upto else members.where("root != main")
+        order = F.col("x.rank") < F.col("y.rank") if upto else F.lit(True)
+        differ = F.lit(True) if roots is None else F.col("x.root") != F.col("y.root")
+        pairs = materialize(_pairs(some, members, order & differ, share), "candidates")
+        if links is None or not pairs.isEmpty():
+            found = _verified(pairs, docs, taking_part, words, share)
+            links = found if links is None else links.unionByName(found)
+            roots = connected_components(links)
+        done = upto
 
     classes = _with_roots(taking_part.groupBy("set_id").agg(F.min("doc_id").alias("first")), roots)
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -248,7 +259,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows that share a doc_id count as one document and stay or go together; rows with a null doc_id stay.
     """
     found = similar_components(docs, words, percent)
-    return docs.join(found.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return join_by_id(docs, found.where("component_id != doc_id"), "left_anti")
 
 
 def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.tables import in_small_batches
 from netsift.llm.words import LOWER, text_buffer, text_pieces
 
 #: Closely related languages, by family; a language in no family is a family of its own.
@@ -88,7 +89,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, families: d
 
     ``labelled`` has text and lang; rows without either are left out.  No usable row gives None.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null and length(text) > 0")
+    labelled = in_small_batches(labelled).select("text", "lang").where("text is not null and lang is not null and length(text) > 0")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -152,7 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     A text that is null or has no letter gets ``und`` and 0, as does every text when there is no model.
     """
-    kept = docs.drop("lang_pred", "score")
+    kept = in_small_batches(docs).drop("lang_pred", "score")
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

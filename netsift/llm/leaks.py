@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.tables import in_small_batches
 from netsift.llm.words import PUNCTUATION, shingles, text_pieces, word_hashes
 
 _BLOCK = 16
@@ -216,7 +217,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     texts without words take no part.  At most about ``most_items`` items are indexed at once; more
     are taken in several passes over the documents.  Rows with the same doc_id count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("question").cast("string")).alias("question"), F.lower(F.col("answer").cast("string")).alias("answer"))
     passes = max(1, ceil(items.count() / most_items))
     found = docs.sparkSession.createDataFrame([], _RESULT)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.tables import in_small_batches
 from netsift.llm.words import find_words, hash_spans, text_buffer, text_pieces
 
 #: Words that insult people.
@@ -174,7 +175,7 @@ def fit_quality_model(docs: DataFrame, sample_rows: int = 5000) -> dict[str, Lin
 
     Empty without any text that has words.
     """
-    counted = _voted(docs, False).groupBy("quality", "tone").count().toPandas()
+    counted = _voted(in_small_batches(docs), False).groupBy("quality", "tone").count().toPandas()
     if not len(counted):
         return {}
     share = min(1.0, sample_rows / counted["count"].sum())

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from netsift.llm.tables import in_small_batches
 from netsift.llm.words import find_words, text_buffer, text_pieces
 
 #: Kinds of spans in the order in which spans with the same start are listed.
@@ -190,7 +191,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, doubt: float = 0.00
     ``false_share`` bounds the expected share of ordinary tokens among the random ones reported;
     tokens that show more structure than all but ``doubt`` of random strings are left out.
     """
-    docs = docs.drop("secrets")
+    docs = in_small_batches(docs).drop("secrets")
     scan = _scanner(_ordinary_letters(docs), doubt)
     limits = _thresholds(docs.select(scan("text").alias("found")).where("found is not null"), false_share)
     enough = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<int, int>")
