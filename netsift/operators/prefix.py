@@ -34,6 +34,13 @@ def _window(partition_cols):
     return Window.partitionBy(*_cols(partition_cols)) if partition_cols else Window.partitionBy()
 
 
+def _join_buckets(df: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach a per-bucket table to the rows; rows whose key is null keep theirs."""
+    named = per_bucket.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    match = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return df.join(named, match).drop(*[f"_key_{k}" for k in keys])
+
+
 def bucketed_running_sum(
     df: DataFrame,
     partition_cols: list[str],
@@ -73,7 +80,7 @@ def bucketed_running_sum(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = df.join(offsets, [*partition_cols, bucket_col]).withColumns(
+    out = _join_buckets(df, offsets, [*partition_cols, bucket_col]).withColumns(
         {o: F.col(f"_offset{i}") + F.sum(v).over(within) for i, (v, o) in enumerate(zip(values, outs))}
     )
     return out.drop(*[f"_offset{i}" for i in range(len(values))])
@@ -90,8 +97,9 @@ def add_range_bucket(
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted({float(v) for v in df.approxQuantile(column, probs, rel_err) if v is not None})
-    splits = [float("-inf")] + cuts + [float("inf")]
+    cuts = sorted({float(v) for v in df.approxQuantile(column, probs, rel_err) if v is not None and v == v})
+    # Without any value there is nothing to cut, but the bucketizer needs one boundary.
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     tmp = f"_{out_col}_input"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out_col, handleInvalid="keep")
     staged = df.withColumn(tmp, F.col(column).cast("double"))
@@ -125,7 +133,7 @@ def bucketed_rank(
     )
     within = Window.partitionBy(*_cols(partition_cols), F.col(bucket_col)).orderBy(*order_cols)
     return (
-        df.join(offsets, [*partition_cols, bucket_col])
+        _join_buckets(df, offsets, [*partition_cols, bucket_col])
         .withColumn(out_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_offset")
     )
@@ -156,7 +164,7 @@ def bucketed_lag(
     )
     within = Window.partitionBy(*_cols(partition_cols), F.col(bucket_col)).orderBy(order_col, *(tie_breakers or []))
     return (
-        df.join(prev_bucket, [*partition_cols, bucket_col])
+        _join_buckets(df, prev_bucket, [*partition_cols, bucket_col])
         .withColumn(out_col, F.coalesce(F.lag(order_col).over(within), F.col("_prev_bucket_max")))
         .drop("_prev_bucket_max")
     )
@@ -202,7 +210,7 @@ def bucketed_running_max(
         .rowsBetween(Window.unboundedPreceding, end)
     )
     return (
-        staged.join(offsets, [*partition_cols, bucket_col])
+        _join_buckets(staged, offsets, [*partition_cols, bucket_col])
         .withColumn(out_col, F.greatest(F.col("_prior_max"), F.max("_rm_v").over(within)))
         .drop("_prior_max", "_rm_v")
     )

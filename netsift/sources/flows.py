@@ -116,12 +116,14 @@ def scan_feature_store(spark: SparkSession, path: str, application: str | None =
 def merge_flow_batch(batch: DataFrame, table_path: str, batch_key: str) -> None:
     """Merge one export batch into the flow table.
 
-    The table is a folder of batch folders; a batch is written once to its own
-    folder, so merging the same batch again changes nothing.  Readers collapse
-    rows per flow id with :func:`read_merged_flows`.
+    The table is a folder of batch folders, named by the batch's key and a digest of its
+    rows.  Merging the same rows again changes nothing; a batch delivered again with more
+    rows is merged beside the first.  Readers collapse rows per flow id with
+    :func:`read_merged_flows`.
     """
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in batch_key)
-    write_once(batch, f"{table_path.rstrip('/')}/batch={safe}")
+    rows, digest = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(*batch.columns))).first()
+    write_once(batch, f"{table_path.rstrip('/')}/batch={safe}_{rows}_{(digest or 0) & 0xFFFFFFFFFFFFFFFF:016x}")
 
 
 def read_merged_flows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

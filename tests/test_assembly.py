@@ -1,4 +1,4 @@
-from conftest import duck, sql_file
+from flow_checks import duck, sql_file
 
 from netsift.operators.assembly import assign_flows, flow_piat, flow_table
 from netsift.plans.capture_queries import PacketPreparation

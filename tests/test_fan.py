@@ -1,4 +1,4 @@
-from conftest import assert_frames_equal, duck, sql_file
+from flow_checks import assert_frames_equal, duck, sql_file
 
 from netsift.operators.fan import fan_metrics
 from netsift.plans.flow_queries import load_flows

@@ -103,3 +103,9 @@ def test_score_histogram_bins(spark):
     assert [(r.bin, r.flows) for r in h] == [(1, 1), (2, 3)]
     same = M.score_histogram(spark.createDataFrame([(1.0,), (1.0,)], "score double"), None, 50).collect()
     assert len(same) == 1 and same[0].density is None and same[0].flows == 2
+
+
+def test_auc_without_rows_is_null(spark):
+    from netsift.operators.metrics import roc_auc
+
+    assert [r.auc for r in roc_auc(spark.createDataFrame([], "label int, score double")).collect()] == [None]

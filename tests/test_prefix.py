@@ -40,3 +40,11 @@ def test_plain_path_equals_split_path(spark):
     a = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s").select("id", "s")
     b = bucketed_running_sum(df, ["k"], "b", ["t", "id"], "v", "s", max_rows=0).select("id", "s")
     assert a.exceptAll(b).count() == 0
+
+
+def test_split_scan_keeps_null_keys(spark):
+    from netsift.operators.prefix import bucketed_rank
+
+    rows = spark.createDataFrame([(None, 0, 1), ("a", 0, 1), ("a", 1, 2)], "k string, b int, t int")
+    for most in (0, 100):
+        assert sorted(r.n for r in bucketed_rank(rows, ["k"], "b", ["t"], "n", max_rows=most).collect()) == [1, 1, 2]

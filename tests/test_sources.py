@@ -68,3 +68,23 @@ def test_capture_listing_is_exact_suffix(spark):
                                   (4, "a/x.pcap.gz", "s"), (5, "a/x_notes.txt", "s")],
                                  "capture_id long, file_name string, sensor string")
     assert [r.capture_id for r in scan_capture_files(caps).collect()] == [1]
+
+
+def test_incomplete_batch_is_written_again(spark, tmp_path):
+    from netsift.sources.versions import write_once
+
+    folder = tmp_path / "table" / "batch=1"
+    spark.range(10).write.parquet(str(folder))
+    (folder / "_SUCCESS").unlink()
+    write_once(spark.range(100), str(folder))
+    write_once(spark.range(5), str(folder))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 100
+
+
+def test_batch_delivered_again_with_more_rows(spark, tmp_path):
+    from netsift.sources.flows import merge_flow_batch
+
+    for rows in (10, 10, 15):
+        merge_flow_batch(spark.range(rows), str(tmp_path / "flows"), "hour 1")
+    assert spark.read.parquet(str(tmp_path / "flows")).select("id").distinct().count() == 15
+    assert spark.read.parquet(str(tmp_path / "flows")).count() == 25
