@@ -9,7 +9,9 @@ subsets would cost more than scanning the lists.
 
 A long list is never expanded into all pairs.  Its members are first compared with a
 few leaders of the list, which joins most copies; then only members that still belong
-to different components are compared, so no link between components is lost.
+to different components are compared, so no link between components is lost.  Short
+parity sketches first rule out most pairs that differ too much, and never a similar one;
+whole sets are moved only for the rest.
 """
 
 from __future__ import annotations
@@ -50,19 +52,30 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """For each of 64 or more slots, one or two an n-gram, whether an odd number of n-grams falls into it.
+
+    Two sets differ by at least as many n-grams as their slots do.
+    """
+    slots = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(slots - 1)).view(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: doc_id, number of distinct n-grams and an id that equal sets share (null without n-grams)."""
+    """Per row: doc_id, number of distinct n-grams, an id that equal sets share and the set's parities (null without n-grams)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
+            counts, ids, odd = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows, [None] * batch.num_rows
             for row, grams in _sets(batch["text"], size):
                 counts[row] = len(grams)
                 if len(grams):
-                    ids[row] = _set_id(grams)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                    ids[row], odd[row] = _set_id(grams), _parities(grams)
+            columns = [batch["doc_id"], pa.array(counts), pa.array(ids, pa.int64()), pa.array(odd, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "odd"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, odd array<long>")
 
 
 def _gram_loads(docs: DataFrame, size: int) -> np.ndarray:
@@ -169,10 +182,30 @@ def _pairs(some: DataFrame, lists: DataFrame, which: Column, share: Fraction) ->
     return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int, share: Fraction) -> DataFrame:
+def _promising(pairs: DataFrame, classes: DataFrame, share: Fraction) -> DataFrame:
+    """The pairs (a, b) of set ids whose parities leave room for enough overlap.
+
+    Similar sets have equally many slots or one has twice as many; the longer one is then folded in half.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("set_id").alias(side), F.struct("n_shingles", "odd").alias(f"of_{side}")), side)
+    least = F.least(F.size("of_a.odd"), F.size("of_b.odd"))
+
+    def folded(odd: str) -> Column:
+        halves = F.zip_with(F.slice(odd, F.lit(1), least), F.slice(odd, least + 1, least), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(odd) == least, F.col(odd)).otherwise(halves)
+
+    unlike = F.zip_with(folded("of_a.odd"), folded("of_b.odd"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(unlike, F.lit(0), lambda total, bits: total + bits)
+    both = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
+    return pairs.where((both - apart) * F.lit(share.numerator + share.denominator) >= 2 * F.lit(share.numerator) * both).select("a", "b")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, share: Fraction) -> DataFrame:
     """The pairs (a, b) of set ids whose whole n-gram sets are similar enough."""
+    pairs = materialize(_promising(pairs, classes, share), "promising")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = described.join(named, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    texts = classes.select("set_id", "doc_id").join(named, "set_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +251,9 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     described = materialize(_describe(docs, words), "described")
     taking_part = described.where("doc_id is not null and set_id is not null")
     docs = docs.where("doc_id is not null and text is not null")
-    small = taking_part.where(F.col("n_shingles") <= 2 * _LARGEST_LIGHT).groupBy("n_shingles").agg(F.countDistinct("set_id"))
+    one = [F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.any_value("odd").alias("odd")]
+    classes = materialize(taking_part.groupBy("set_id").agg(*one), "classes")
+    small = classes.where(F.col("n_shingles") <= 2 * _LARGEST_LIGHT).groupBy("n_shingles").count()
     boundary = light_boundary({r[0]: r[1] for r in small.collect()}, share)
 
     entries = _list_entries(docs, words, share, _gram_loads(docs, words), boundary)
@@ -239,15 +274,14 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         differ = F.lit(True) if roots is None else F.col("x.root") != F.col("y.root")
         pairs = materialize(_pairs(some, members, order & differ, share), "candidates")
         if links is None or not pairs.isEmpty():
-            found = _verified(pairs, docs, taking_part, words, share)
+            found = _verified(pairs, docs, classes, words, share)
             links = found if links is None else links.unionByName(found)
             roots = connected_components(links)
         done = upto
 
-    classes = _with_roots(taking_part.groupBy("set_id").agg(F.min("doc_id").alias("first")), roots)
-    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    alone = classes.select("set_id", F.col("doc_id").alias("first"))
+    smallest = _with_roots(alone, roots).groupBy("root").agg(F.min("first").alias("component_id"))
     moved = roots.withColumnRenamed("node", "set_id").join(smallest, "root").select("set_id", "component_id")
-    alone = classes.select("set_id", "first")
     named = alone.join(moved, "set_id", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return described.join(named, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))

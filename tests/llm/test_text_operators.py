@@ -42,6 +42,8 @@ def test_components_equal_all_pairs(spark):
             for at in range(k):
                 copy[(at * 7 + seed) % length] = f"new{k}"
             texts.append("  ".join(copy).upper())
+    for length in (70, 135):
+        texts += [" ".join(words(99, length)[: length - cut]) for cut in (0, 4, 9, 13, 24)]
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
