@@ -132,9 +132,10 @@ def assign_flows(
     )
 
 
-def _first(col: Column | str) -> Column:
-    """Value at the flow's first packet in (ts_ms, packet_no) order."""
-    return F.min_by(col, F.struct("ts_ms", "packet_no"))
+def _first_packet() -> Column:
+    """Twice the number of a flow's first packet, plus one if it came from endpoint a: one long, so flows aggregate by hash."""
+    packet = F.col("packet_no") * 2 + F.when(F.col("_from_a"), 1).otherwise(0)
+    return F.min(F.when(F.col("ts_ms") == F.col("_flow_start"), packet))
 
 
 def flow_table(assigned: DataFrame) -> DataFrame:
@@ -149,8 +150,7 @@ def flow_table(assigned: DataFrame) -> DataFrame:
     a = F.col("_from_a")
     size = F.col("size").cast("double")
     agg = g.agg(
-        _first("packet_no").alias("first_packet_no"),
-        _first("_from_a").alias("_first_from_a"),
+        _first_packet().alias("_first"),
         F.count(F.lit(1)).alias("bidirectional_packets"),
         F.sum("size").alias("bidirectional_bytes"),
         F.min("ts_ms").alias("bidirectional_first_seen_ms"),
@@ -164,7 +164,7 @@ def flow_table(assigned: DataFrame) -> DataFrame:
         F.avg(F.when(~a, size)).alias("_mean_b"),
         F.stddev_samp(F.when(~a, size)).alias("_std_b"),
     )
-    fa = F.col("_first_from_a")
+    fa = F.col("_first") % 2 == 1
 
     def pick(x_a, x_b):
         return F.when(fa, F.col(x_a)).otherwise(F.col(x_b))
@@ -174,7 +174,7 @@ def flow_table(assigned: DataFrame) -> DataFrame:
 
     return agg.select(
         "capture_id",
-        "first_packet_no",
+        F.shiftright("_first", 1).alias("first_packet_no"),
         pick("_a_ip", "_b_ip").alias("src_ip"),
         pick("_b_ip", "_a_ip").alias("dst_ip"),
         pick("_a_port", "_b_port").alias("src_port"),
@@ -231,8 +231,7 @@ def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000, max_flow_rows: int =
     )
     a = F.col("_from_a")
     agg = diffs.groupBy(*flow).agg(
-        _first("packet_no").alias("first_packet_no"),
-        _first("_from_a").alias("_fa"),
+        _first_packet().alias("_first"),
         F.avg("_d").alias("_m"),
         F.stddev_samp("_d").alias("_s"),
         F.avg(F.when(a, F.col("_dd"))).alias("_ma"),
@@ -242,11 +241,11 @@ def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000, max_flow_rows: int =
     )
 
     def pick(x_a, x_b):
-        return F.coalesce(F.when(F.col("_fa"), F.col(x_a)).otherwise(F.col(x_b)), F.lit(0.0))
+        return F.coalesce(F.when(F.col("_first") % 2 == 1, F.col(x_a)).otherwise(F.col(x_b)), F.lit(0.0))
 
     return agg.select(
         "capture_id",
-        "first_packet_no",
+        F.shiftright("_first", 1).alias("first_packet_no"),
         F.coalesce(F.col("_m"), F.lit(0.0)).alias("bidirectional_mean_piat_ms"),
         F.coalesce(F.col("_s"), F.lit(0.0)).alias("bidirectional_stddev_piat_ms"),
         pick("_ma", "_mb").alias("src2dst_mean_piat_ms"),

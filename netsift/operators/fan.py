@@ -125,14 +125,12 @@ def add_fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_00
     return flows.join(fan_metrics(flows, window_s, bucket_ms), "flow_id")
 
 
-def host_daily_fan_out(flows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct destinations per (source host, UTC day), exact flow counts.
+def host_daily_fan_out(flows: DataFrame) -> DataFrame:
+    """Distinct destinations and flows per (source host, UTC day).
 
-    HyperLogLog++ sketches merge map-side, so a busy host costs one small
-    sketch per task rather than a set of its destinations.
+    Flows are first counted per destination, which spreads a busy host over
+    many tasks; a quiet host then costs a few rows rather than a sketch.
     """
     day = F.date_from_unix_date(F.floor(F.col("bidirectional_first_seen_ms") / F.lit(86_400_000)).cast("int"))
-    return flows.groupBy("src_ip", day.alias("day")).agg(
-        F.approx_count_distinct("dst_ip", rsd).cast("bigint").alias("distinct_dst"),
-        F.count(F.lit(1)).cast("bigint").alias("flows"),
-    )
+    per_destination = flows.groupBy("src_ip", day.alias("day"), "dst_ip").agg(F.count(F.lit(1)).alias("n"))
+    return per_destination.groupBy("src_ip", "day").agg(F.count("dst_ip").alias("distinct_dst"), F.sum("n").alias("flows"))

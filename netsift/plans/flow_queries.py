@@ -79,7 +79,7 @@ def approx_fan_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_daily_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct destinations per source host and UTC day."""
+    """Distinct destinations and flows per source host and UTC day."""
     return host_daily_fan_out(load_flows(spark, tables_dir))
 
 

@@ -1,6 +1,6 @@
 from flow_checks import assert_frames_equal, duck, sql_file
 
-from netsift.operators.fan import fan_metrics
+from netsift.operators.fan import fan_metrics, host_daily_fan_out
 from netsift.plans.flow_queries import load_flows
 
 
@@ -30,3 +30,11 @@ def test_odd_tables(spark, odd_dir):
     got = fan_metrics(load_flows(spark, odd_dir)).toPandas()
     exp = duck(odd_dir).execute(sql_file("fan_counts_self_join")).df()
     assert_frames_equal(got, exp, ["flow_id"])
+
+
+def test_daily_fan_out_counts_each_destination_once(spark):
+    day = 86_400_000
+    rows = [("a", "x", 5), ("a", "x", 9), ("a", "y", day - 1), ("a", "y", day), ("a", None, 7), (None, "x", 7)]
+    flows = spark.createDataFrame(rows, "src_ip string, dst_ip string, bidirectional_first_seen_ms long")
+    found = {(r.src_ip, str(r.day)): (r.distinct_dst, r.flows) for r in host_daily_fan_out(flows).collect()}
+    assert found == {("a", "1970-01-01"): (2, 4), ("a", "1970-01-02"): (1, 1), (None, "1970-01-01"): (1, 1)}
