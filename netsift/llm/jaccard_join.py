@@ -175,30 +175,35 @@ def _can_link(share: Fraction, n: str, place: str, m: str, other: str) -> Column
     return F.expr(f"least({n} - {place}, {m} - {other}) * {share.numerator + share.denominator}L >= {share.numerator}L * ({n} + {m})")
 
 
+def _has_room(share: Fraction, n: str, odd: str, m: str, other: str) -> Column:
+    """Whether the parities of two sets leave room for enough overlap.
+
+    Similar sets have equally many slots or one has twice as many; the longer one is then folded in half.
+    """
+    least = F.least(F.size(odd), F.size(other))
+
+    def folded(slots: str) -> Column:
+        halves = F.zip_with(F.slice(slots, F.lit(1), least), F.slice(slots, least + 1, least), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(slots) == least, F.col(slots)).otherwise(halves)
+
+    unlike = F.zip_with(folded(odd), folded(other), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(unlike, F.lit(0), lambda total, bits: total + bits)
+    both = F.col(n).cast("long") + F.col(m)
+    return (both - apart) * F.lit(share.numerator + share.denominator) >= 2 * F.lit(share.numerator) * both
+
+
 def _pairs(some: DataFrame, lists: DataFrame, which: Column, share: Fraction) -> DataFrame:
     """Distinct pairs (a, b) of sets that stand in the same list, one of them in ``some``, and can be similar."""
     x, y = some.alias("x"), lists.alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & which & _can_link(share, "x.n", "x.place", "y.n", "y.place"))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & _can_link(share, "x.n", "x.place", "y.n", "y.place") & which)
     return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
 def _promising(pairs: DataFrame, classes: DataFrame, share: Fraction) -> DataFrame:
-    """The pairs (a, b) of set ids whose parities leave room for enough overlap.
-
-    Similar sets have equally many slots or one has twice as many; the longer one is then folded in half.
-    """
+    """The pairs (a, b) of set ids whose parities leave room for enough overlap."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("set_id").alias(side), F.struct("n_shingles", "odd").alias(f"of_{side}")), side)
-    least = F.least(F.size("of_a.odd"), F.size("of_b.odd"))
-
-    def folded(odd: str) -> Column:
-        halves = F.zip_with(F.slice(odd, F.lit(1), least), F.slice(odd, least + 1, least), lambda x, y: x.bitwiseXOR(y))
-        return F.when(F.size(odd) == least, F.col(odd)).otherwise(halves)
-
-    unlike = F.zip_with(folded("of_a.odd"), folded("of_b.odd"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(unlike, F.lit(0), lambda total, bits: total + bits)
-    both = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
-    return pairs.where((both - apart) * F.lit(share.numerator + share.denominator) >= 2 * F.lit(share.numerator) * both).select("a", "b")
+    return pairs.where(_has_room(share, "of_a.n_shingles", "of_a.odd", "of_b.n_shingles", "of_b.odd")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, share: Fraction) -> DataFrame:
@@ -269,10 +274,12 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     for upto in (*_LEADERS, None):
         # Pairs with a member up to rank ``done`` have been compared; those in one component need not be.
         members = lists.where(F.col("rank") > done) if roots is None else _apart(lists.where(F.col("rank") > done), roots, upto is None)
+        if upto is None:  # Few members are left, but all are compared: sketches go along, so that unlike pairs are never made.
+            members = members.join(classes.select("set_id", "odd"), "set_id")
         some = members.where(F.col("rank") <= upto) if upto else members.where("root != main")
-        order = F.col("x.rank") < F.col("y.rank") if upto else F.lit(True)
+        order = F.col("x.rank") < F.col("y.rank") if upto else _has_room(share, "x.n", "x.odd", "y.n", "y.odd")
         differ = F.lit(True) if roots is None else F.col("x.root") != F.col("y.root")
-        pairs = materialize(_pairs(some, members, order & differ, share), "candidates")
+        pairs = materialize(_pairs(some, members, differ & order, share), "candidates")
         if links is None or not pairs.isEmpty():
             found = _verified(pairs, docs, classes, words, share)
             links = found if links is None else links.unionByName(found)
