@@ -13,6 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netsift.session import materialize
+
 #: A word is a run of characters other than the space and tab to carriage return.
 _WORD = r"[^\x20\x09-\x0D]+"
 _MOST_REPEATS = 3
@@ -50,7 +52,7 @@ def _queued(docs: DataFrame, seed: int) -> tuple[DataFrame, int]:
     # A source's queue is cut into parts by the shuffled order, so that no source has to fit one task.
     parts = ceil(rows / _ROWS_PER_PART)
     sized = sized.withColumn("_part", F.pmod(F.shiftrightunsigned("_order", 20), F.lit(parts)))
-    totals = sized.groupBy("source", "_part").agg(F.sum("_size").alias("words"))
+    totals = materialize(sized.groupBy("source", "_part").agg(F.sum("_size").alias("words")), "queue_parts")
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_before", F.coalesce(F.sum("words").over(before), F.lit(0)))
     targets = source_targets(totals.groupBy("source").agg(F.sum("words").alias("source_size")))
@@ -109,7 +111,9 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     queued, rows = _queued(docs, seed)
     if not rows:
         return docs.withColumns({"size": F.lit(0).cast("long"), "source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "copies": F.lit(0)})
-    copies = _taken(_cut(queued, rows, _MOST_REPEATS), _MOST_REPEATS)
+    # The cut is searched in several steps; they read stored numbers instead of counting all words again.
+    places = materialize(queued.select("_order", "_size", "source_size", "target", "_upto"), "queue")
+    copies = _taken(_cut(places, rows, _MOST_REPEATS), _MOST_REPEATS)
     return queued.withColumn("copies", copies).withColumnRenamed("_size", "size").select(*docs.columns, "size", "source_size", "target", "copies")
 
 
