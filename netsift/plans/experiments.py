@@ -49,7 +49,6 @@ VALIDATION_SWEEPS = {
     "min_leaf": [1, 2, 3, 4, 5],
     "max_features": [1, 11, 21, 31, 41, 51, 61],
 }
-_SWEEP_PARAM = {"trees": "trees", "max_depth": "max_depth", "min_split": "min_split", "min_leaf": "min_leaf", "max_features": "max_features"}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -131,7 +130,7 @@ def validation_curve(inputs: ModelInputs, sweeps: dict = VALIDATION_SWEEPS) -> D
 
     def run(job):
         param, value = job
-        settings = dict(FOREST_SETTINGS) | {_SWEEP_PARAM[param]: value}
+        settings = dict(FOREST_SETTINGS) | {param: value}
         model = fit_forest(train, MODEL_FEATURES, **settings)
         parts = []
         for name, rows in (("train", train), ("valid", valid)):
