@@ -4,8 +4,8 @@ Each byte is coded as eight binary decisions.  For every decision, and every con
 up to four preceding bytes, the training texts give counts of zeros and ones and from
 them a Krichevsky-Trofimov estimate.  The weighting mixes the estimates of all depths by
 how well each of them, and the deeper ones below it, coded the training texts.  The
-mixture is worked out once for each sequence of five bytes; a text's score is a sum of
-table entries.
+mixture is worked out once for each sequence of five bytes, in a table that many tasks
+write; a text's score is a sum of table entries.
 """
 
 from __future__ import annotations
@@ -25,6 +25,13 @@ from netsift.session import materialize
 
 #: Preceding bytes that the model looks at, at most.
 _DEPTH = 4
+#: Contexts that end in the same so many bytes are weighed together.
+_NEAR = 2
+
+
+def _ends(sequences: np.ndarray, depth: int) -> np.ndarray:
+    """The last byte of each sequence with ``depth`` bytes before it."""
+    return sequences & np.uint64((1 << 8 * (depth + 1)) - 1)
 
 
 def _sequences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,19 +74,25 @@ class ByteModel:
     known: list[np.ndarray]
     values: list[np.ndarray]
 
-    def score(self, sequences: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each sequence."""
-        out = np.full(len(sequences), -8 * log10(2))
+    def find(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of the last byte of each sequence, and how many bytes before it are known; -1 if not even the byte is."""
+        out, found = np.full(len(sequences), -8 * log10(2)), np.full(len(sequences), -1)
         left = np.arange(len(sequences))
         for depth in range(len(self.known) - 1, -1, -1):
-            keys = sequences[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
+            if not len(self.known[depth]):
+                continue
+            keys = _ends(sequences[left], depth)
             at = np.minimum(np.searchsorted(self.known[depth], keys), len(self.known[depth]) - 1)
             hit = self.known[depth][at] == keys
-            out[left[hit]] = self.values[depth][at[hit]]
+            out[left[hit]], found[left[hit]] = self.values[depth][at[hit]], depth
             left = left[~hit]
             if not len(left):
                 break
-        return out
+        return out, found
+
+    def score(self, sequences: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each sequence."""
+        return self.find(sequences)[0]
 
 
 _LGAMMA_HALF = lgamma(0.5)
@@ -101,61 +114,157 @@ def _estimate_cost(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - 2 * _LGAMMA_HALF - _log_gamma(zeros + ones + 1.0)
 
 
-def fit_byte_model(sequences: np.ndarray, counts: np.ndarray, deepest: int = _DEPTH) -> ByteModel | None:
-    """Weigh the contexts of all depths, given how often each sequence of ``deepest`` + 1 bytes occurs."""
-    if not len(sequences):
-        return None
-    known = [np.unique(sequences & np.uint64((1 << 8 * (d + 1)) - 1)) for d in range(deepest + 1)]
-    values = [np.zeros(len(k)) for k in known]
-    for bit in range(7, -1, -1):
-        # A decision is the context with the higher bits of the byte; its two outcomes are the next bit.
-        nodes, sums, weighted, stop = [], [], [None] * (deepest + 1), [None] * (deepest + 1)
-        for depth in range(deepest + 1):
-            keys = (sequences & np.uint64((1 << 8 * (depth + 1)) - 1)).astype(np.int64) >> bit
-            found, where = np.unique(keys >> 1, return_inverse=True)
-            ones = np.bincount(where, counts * (keys & 1), len(found))
-            nodes.append(found)
-            sums.append((np.bincount(where, counts, len(found)) - ones, ones))
-        for depth in range(deepest, -1, -1):
-            alone = _estimate_cost(*sums[depth])
-            if depth == deepest:
-                weighted[depth], stop[depth] = alone, np.ones(len(alone))
-                continue
-            # The deeper contexts of a node differ in one more byte above its own.
-            width = 8 * (depth + 1) - bit - 1
-            parent = np.searchsorted(nodes[depth], nodes[depth + 1] & ((1 << width) - 1))
-            below = np.bincount(parent, weighted[depth + 1], len(alone))
-            weighted[depth] = np.logaddexp(alone, below) - np.log(2)
-            stop[depth] = np.exp(alone - np.logaddexp(alone, below))
-        chance = None
-        for depth in range(deepest + 1):
-            zeros, ones = sums[depth]
+def _shorter(nodes: np.ndarray, depth: int, bit: int) -> np.ndarray:
+    """The nodes at ``depth`` above nodes that look at one more byte."""
+    return nodes & ((1 << (8 * (depth + 1) - bit - 1)) - 1)
+
+
+def _weigh(sequences: np.ndarray, counts: np.ndarray, bit: int, depths: range, below: np.ndarray | None = None) -> tuple[list, list, list, list]:
+    """Per depth: nodes, their zeros and ones, their weighted cost, and the weight of their own estimate.
+
+    A node is a context with the higher bits of the byte; its two outcomes are the next bit.  ``below``
+    is what the contexts under the last depth cost, for each of its nodes; without it there are none.
+    """
+    nodes, sums = [], []
+    for depth in depths:
+        keys = _ends(sequences, depth).astype(np.int64) >> bit
+        found, where = np.unique(keys >> 1, return_inverse=True)
+        ones = np.bincount(where, counts * (keys & 1), len(found))
+        nodes.append(found)
+        sums.append((np.bincount(where, counts, len(found)) - ones, ones))
+    weighted, stop = [None] * len(depths), [None] * len(depths)
+    for at in range(len(depths) - 1, -1, -1):
+        alone = _estimate_cost(*sums[at])
+        if at < len(depths) - 1:
+            parent = np.searchsorted(nodes[at], _shorter(nodes[at + 1], depths[at], bit))
+            below = np.bincount(parent, weighted[at + 1], len(alone))
+        if below is None:
+            weighted[at], stop[at] = alone, np.ones(len(alone))
+        else:
+            either = np.logaddexp(alone, below)
+            weighted[at], stop[at] = either - np.log(2), np.exp(alone - either)
+    return nodes, sums, weighted, stop
+
+
+def _fit(
+    sequences: np.ndarray, counts: np.ndarray, depths: range, below: list[np.ndarray] | None = None, above: list[tuple] | None = None
+) -> tuple[ByteModel, list[tuple]]:
+    """The model's part for some depths, and for each bit the last depth's nodes, what contexts up to them give, and the weight left.
+
+    ``below`` has for each bit what ``_weigh`` takes, ``above`` what this function gives for the depths before.
+    """
+    known = [np.unique(_ends(sequences, d)) for d in depths]
+    values, chances = [np.zeros(len(k)) for k in known], []
+    for bit in range(8):
+        nodes, sums, _, stop = _weigh(sequences, counts, bit, depths, below[bit] if below else None)
+        over, mixed, left = above[bit] if above else (np.zeros(1, np.int64), np.zeros(1), np.ones(1))
+        for at, depth in enumerate(depths):
+            zeros, ones = sums[at]
             own = (ones + 0.5) / (zeros + ones + 1)
-            # ``deeper``: what the contexts up to here give, and the weight that is left for deeper ones.
-            if depth == 0:
-                mixed, left = own * stop[0], 1 - stop[0]
-            else:
-                parent = np.searchsorted(nodes[depth - 1], nodes[depth] & ((1 << (8 * depth - bit - 1)) - 1))
-                mixed = chance[0][parent] + chance[1][parent] * own * stop[depth]
-                left = chance[1][parent] * (1 - stop[depth])
-            chance = (mixed, left)
+            parent = np.searchsorted(over, _shorter(nodes[at], depth - 1, bit)) if depth else np.zeros(len(own), np.int64)
+            mixed, left = mixed[parent] + left[parent] * own * stop[at], left[parent] * (1 - stop[at])
+            over = nodes[at]
             # A context that was never seen leaves its weight to the deepest one that was.
             full = mixed + left * own
-            keys = known[depth].astype(np.int64) >> bit
-            one = full[np.searchsorted(nodes[depth], keys >> 1)]
-            values[depth] += np.log10(np.where(keys & 1, one, 1 - one))
-    return ByteModel(known, values)
-
-
-def _fit_bounded(train: DataFrame, most_sequences: int) -> ByteModel | None:
-    """The deepest model whose table has at most ``most_sequences`` rows, or the one of single bytes."""
-    found, depth = materialize(count_sequences(train), "sequences"), _DEPTH
-    while depth and found.count() > most_sequences:
-        depth -= 1
-        shorter = F.col("sequence").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        found = found.groupBy(shorter.alias("sequence")).agg(F.sum("count").alias("count"))
-    table = found.toArrow().sort_by("sequence")
-    return fit_byte_model(table["sequence"].to_numpy().astype(np.uint64), table["count"].to_numpy(), depth)
+            keys = known[at].astype(np.int64) >> bit
+            one = full[np.searchsorted(over, keys >> 1)]
+            values[at] += np.log10(np.where(keys & 1, one, 1 - one))
+        chances.append((over, mixed, left))
+    return ByteModel(known, values), chances
+
+
+def fit_byte_model(sequences: np.ndarray, counts: np.ndarray) -> ByteModel | None:
+    """Weigh the contexts of all depths at once, given how often each sequence of five bytes occurs."""
+    return _fit(sequences, counts, range(_DEPTH + 1))[0] if len(sequences) else None
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], most_rows: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sequences and counts, sorted by context, in blocks of about ``most_rows`` that are cut only between contexts."""
+    held, new = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    for batch in batches:
+        held.append((batch["sequence"].to_numpy().view(np.uint64), batch["count"].to_numpy()))
+        new += batch.num_rows
+        if new >= most_rows:
+            sequences, counts = (np.concatenate(x) for x in zip(*held))
+            context = _ends(sequences >> np.uint64(8), _NEAR - 1)
+            cut = int(np.searchsorted(context, context[-1]))
+            if cut:
+                yield sequences[:cut], counts[:cut]
+            held, new = [(sequences[cut:], counts[cut:])], 0
+    sequences, counts = (np.concatenate(x) for x in zip(*held))
+    if len(sequences):
+        yield sequences, counts
+
+
+def fit_weights(counts: DataFrame) -> tuple[ByteModel, DataFrame]:
+    """The model's part for the shortest contexts, and a table of all others: depth, sequence, count, value.
+
+    ``counts`` has how often each sequence of five bytes occurs.  Contexts that end in the same two
+    bytes are weighed in one task, at most some million rows; the driver weighs those of up to one
+    byte, at most 65536 rows.  Neither grows with the texts.
+    """
+    deep, top = range(_NEAR, _DEPTH + 1), range(_NEAR)
+    near = F.shiftright("sequence", 8).bitwiseAND((1 << 8 * _NEAR) - 1)
+    sorted_counts = counts.withColumn("near", near).repartition("near").sortWithinPartitions("near").select("sequence", "count")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences, often in _whole_contexts(batches):
+            for bit in range(8):
+                nodes, _, weighted, _ = _weigh(sequences, often, bit, deep)
+                columns = [np.full(len(nodes[0]), bit, np.int32), _shorter(nodes[0], _NEAR - 1, bit), weighted[0]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["bit", "node", "cost"])
+
+    # At most 256 costs for a node; in a fixed order, their sum is the same in every run.
+    total = F.aggregate(F.array_sort(F.collect_list("cost")), F.lit(0.0), lambda x, y: x + y)
+    costs = sorted_counts.mapInArrow(weigh, "bit int, node long, cost double").groupBy("bit", "node").agg(total.alias("cost"))
+    costs = costs.toArrow().sort_by([("bit", "ascending"), ("node", "ascending")])
+    bits, costs = costs["bit"].to_numpy(), costs["cost"].to_numpy()
+    short = counts.groupBy(F.col("sequence").bitwiseAND((1 << 8 * _NEAR) - 1).alias("sequence")).agg(F.sum("count").alias("count"))
+    short = short.toArrow().sort_by("sequence")
+    sequences, often = short["sequence"].to_numpy().astype(np.uint64), short["count"].to_numpy()
+    model, chances = _fit(sequences, often, top, below=[costs[bits == bit] for bit in range(8)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences, often in _whole_contexts(batches):
+            part, _ = _fit(sequences, often, deep, above=chances)
+            for depth, known, values in zip(deep, part.known, part.values):
+                seen = np.bincount(np.searchsorted(known, _ends(sequences, depth)), often, len(known)).astype(np.int64)
+                columns = [np.full(len(known), depth, np.int32), known.view(np.int64), seen, values]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["depth", "sequence", "count", "value"])
+
+    return model, materialize(sorted_counts.mapInArrow(fit, "depth int, sequence long, count long, value double"), "weights")
+
+
+def _travelling(top: ByteModel, weights: DataFrame, most_sequences: int) -> tuple[ByteModel, bool]:
+    """The part of the model that goes to every task, and whether it is the whole model.
+
+    If there are more than ``most_sequences`` sequences of five bytes, only the most frequent ones go,
+    with all of up to three bytes, whose number is bounded by the alphabet.
+    """
+    digits = F.length(F.bin("count"))
+    sizes = dict(weights.where(F.col("depth") == _DEPTH).groupBy(digits).count().collect())
+    whole = sum(sizes.values()) <= most_sequences
+    if not whole:
+        least = min((d for d in sizes if sum(n for k, n in sizes.items() if k >= d) <= most_sequences), default=65)
+        weights = weights.where((F.col("depth") == _NEAR) | ((F.col("depth") == _DEPTH) & (digits >= least)))
+    known, values = list(top.known), list(top.values)
+    table = weights.select("depth", "sequence", "value").toArrow().sort_by([("depth", "ascending"), ("sequence", "ascending")])
+    depths, sequences, value = (table[name].to_numpy() for name in ("depth", "sequence", "value"))
+    for depth in range(_NEAR, _DEPTH + 1):
+        known.append(sequences[depths == depth].astype(np.uint64))
+        values.append(value[depths == depth])
+    return ByteModel(known, values), whole
+
+
+def _missing_scores(scored: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per row, what the sequences that the tasks didn't know add to its score: row, missing."""
+    parts = scored.select("row", F.inline("open")).groupBy("row", "sequence").agg(F.count("*").alias("often"), F.min("given").alias("given"))
+    for depth in range(_NEAR + 1, _DEPTH + 1):
+        found = weights.where(F.col("depth") == depth).select(F.col("sequence").alias(f"end_{depth}"), F.col("value").alias(f"value_{depth}"))
+        end = F.col("sequence").bitwiseAND((1 << 8 * (depth + 1)) - 1)
+        parts = parts.join(found, end == F.col(f"end_{depth}"), "left")
+    value = F.coalesce(*[f"value_{depth}" for depth in range(_DEPTH, _NEAR, -1)], "given")
+    return parts.groupBy("row").agg(F.sum(F.col("often") * (value - F.col("given"))).alias("missing"))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -175,16 +284,25 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _score_rows(docs: DataFrame, model: ByteModel | None, common: np.ndarray, common_counts: np.ndarray) -> DataFrame:
-    """Per text: its score, its number of words, what common words add to the base score, and its other words."""
+def _score_rows(docs: DataFrame, model: ByteModel, whole: bool, common: np.ndarray, common_counts: np.ndarray) -> DataFrame:
+    """Per text: its score, its number of words, what common words add to the base score, and its other words.
+
+    If ``model`` is not the whole one, ``open`` lists the sequences that it lacks, with the value that the score has for them.
+    """
     added = np.log10(common_counts + 1)
     kind = "row long, score double, n_bytes long, n_words long, n_common long, common_sum double, rare array<long>"
+    kind = f"{kind}, open array<struct<sequence: long, given: double>>"
+    names = ["row", "score", "n_bytes", "n_words", "n_common", "common_sum", "rare", "open"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in text_pieces(batch["text"]):
                 raw, offsets = text_buffer(part)
-                scores = model.score(_sequences(raw, offsets)) if model else np.full(len(raw), -8 * log10(2))
+                sequences = _sequences(raw, offsets)
+                scores, depths = model.find(sequences)
+                lacks = np.zeros(len(raw), bool) if whole else depths < _DEPTH
+                lacking = np.concatenate(([0], np.cumsum(lacks))).astype(np.int32)
+                given = pa.StructArray.from_arrays([pa.array(sequences[lacks].view(np.int64)), pa.array(scores[lacks])], ["sequence", "given"])
                 starts, ends = find_words(raw, offsets)
                 words = hash_spans(raw, starts, ends)
                 begins = np.searchsorted(starts, offsets)
@@ -202,8 +320,9 @@ def _score_rows(docs: DataFrame, model: ByteModel | None, common: np.ndarray, co
                     pa.array(np.diff(hits[begins])),
                     pa.array(np.diff(sums[begins]), pa.float64()),
                     pa.ListArray.from_arrays(pa.array(rare[begins]), pa.array(words[~hit].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(lacking[offsets]), given),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in kind.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("row", "text").mapInArrow(run, kind)
 
@@ -217,11 +336,12 @@ def score_texts(docs: DataFrame, common_share: float = 1e-6, most_sequences: int
     with score 0.  Rows with the same ``row`` must have the same text; they give one row.
 
     Words that make up at least ``common_share`` of all tokens travel to every task, at most
-    1 / ``common_share`` of them; the counts of all others are joined.  The byte model travels too: where
-    the texts have more than ``most_sequences`` sequences, it looks at fewer preceding bytes.
+    1 / ``common_share`` of them; the counts of all others are joined.  The same holds for
+    the byte model: its ``most_sequences`` most frequent sequences travel and the others are joined.
     """
     train = in_small_batches(docs).where("train")
-    model = _fit_bounded(train, most_sequences)
+    top, weights = fit_weights(materialize(count_sequences(train), "sequences"))
+    model, whole = _travelling(top, weights, most_sequences)
     counts = materialize(_count_words(train), "word_counts")
     ends = train.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -231,11 +351,13 @@ def score_texts(docs: DataFrame, common_share: float = 1e-6, most_sequences: int
     keys = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
 
-    scored = materialize(_score_rows(docs, model, keys[order], common["count"].to_numpy()[order]), "scored").dropDuplicates(["row"])
+    scored = materialize(_score_rows(docs, model, whole, keys[order], common["count"].to_numpy()[order]), "scored").dropDuplicates(["row"])
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("often"))
     rare = rare.join(counts.where(~is_common), "word").groupBy("row").agg(
         F.sum("often").alias("n_rare"), F.sum(F.col("often") * F.log10(F.col("count") + 1)).alias("rare_sum")
     )
+    if not whole:
+        scored = scored.join(_missing_scores(scored, weights), "row", "left").withColumn("score", F.col("score") + F.coalesce("missing", F.lit(0.0)))
     n_tokens = F.col("n_words") + 1
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)
     base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + log10(ends + 1) - n_tokens * log10(total + vocabulary + 1)

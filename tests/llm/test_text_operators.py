@@ -164,6 +164,21 @@ def test_byte_model_gives_a_distribution():
     assert (10 ** model.score(np.sort(seen))).sum() <= 2 and (model.score(seen) < 0).all()
 
 
+@pytest.mark.parametrize("most_sent", [5_000_000, 300, 0])
+def test_byte_model_looks_at_four_bytes_at_every_size(spark, most_sent):
+    import numpy as np
+
+    from netsift.llm.context_tree import fit_byte_model
+
+    texts = [" ".join(words(i % 30, 25)) for i in range(60)]
+    windows = [[int.from_bytes(b"\0\0\0\0"[i:] + t.encode()[max(0, i - 4) : i + 1]) for i in range(len(t))] for t in texts]
+    seen, counts = np.unique(np.array(sum(windows[:50], []), np.uint64), return_counts=True)
+    model = fit_byte_model(seen, counts)
+    docs = spark.createDataFrame([(i, t, i < 50) for i, t in enumerate(texts)], "row long, text string, train boolean")
+    for r in score_texts(docs, most_sequences=most_sent).collect():
+        assert r.score == pytest.approx(model.score(np.array(windows[r.row], np.uint64)).sum(), rel=1e-9)
+
+
 def test_quality_finds_noise(spark):
     clean = [". ".join(" ".join(words(i * 9 + k, 9)).capitalize() for k in range(12)) + "." for i in range(150)]
     noise = [" ".join(w.upper() + "!!" for w in words(i, 60)) for i in range(30)]
