@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.samples import draw_texts
 from netsift.llm.tables import in_small_batches
 from netsift.llm.words import LOWER, text_buffer, text_pieces
 
@@ -85,17 +86,12 @@ def _fit_machine(rows: np.ndarray, positive: np.ndarray, steps: int = 300, penal
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 400, families: dict[str, tuple[str, ...]] = FAMILIES) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts of each language, picked by a hash of the text.
+    """Fit on about ``per_language`` different texts of each language, picked by a hash of the text.
 
     ``labelled`` has text and lang; rows without either are left out.  No usable row gives None.
     """
     labelled = in_small_batches(labelled).select("text", "lang").where("text is not null and lang is not null and length(text) > 0")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return None
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    drawn = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < share[F.col("lang")])
-    sample = drawn.mapInArrow(_histograms, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
+    sample = draw_texts(labelled, per_language, "lang").mapInArrow(_histograms, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
     langs = np.array(sample["lang"].to_pylist(), object)
     if not len(langs):
         return None

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.samples import draw_texts
 from netsift.llm.tables import in_small_batches
 from netsift.llm.words import find_words, hash_spans, text_buffer, text_pieces
 
@@ -171,16 +172,14 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, steps: int = 200) -> Lin
 
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = 5000) -> dict[str, LinearScorer]:
-    """One scorer for each question; the votes of all documents count, and about ``sample_rows`` texts train.
+    """One scorer for each question; the votes of all documents count, and about ``sample_rows`` different texts train.
 
     Empty without any text that has words.
     """
     counted = _voted(in_small_batches(docs), False).groupBy("quality", "tone").count().toPandas()
     if not len(counted):
         return {}
-    share = min(1.0, sample_rows / counted["count"].sum())
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    sample = _voted(drawn, True).toPandas().sort_values("features")
+    sample = _voted(draw_texts(docs, sample_rows), True).toPandas().sort_values("features")
     models = {}
     for name, heuristics in _HEURISTICS.items():
         patterns = counted.groupby(name)["count"].sum()
