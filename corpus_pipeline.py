@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.jaccard_join import drop_near_duplicates
-from netsift.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from netsift.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_languages
 from netsift.llm.leaks import find_leaks, question_and_answer
 from netsift.llm.mixing import mix_sources
 from netsift.llm.secrets import mask_secrets
@@ -21,8 +21,14 @@ from netsift.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that are in no language: null ones and those without a letter."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Drops texts that are in no language: null ones and those without a letter.
+
+    Where no row has a label to learn from, the languages stay unknown, but the same texts are dropped.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(has_letter("text"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.samples import draw_texts
@@ -144,13 +144,17 @@ def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.n
     return lang, score
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added; existing columns of these names are replaced.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text when there is no model.
     """
     kept = in_small_batches(docs).drop("lang_pred", "score")
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
@@ -161,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         langs = pa.array([x for lang, _ in found for x in lang], pa.string())
         return pa.StructArray.from_arrays([langs, pa.array([x for _, score in found for x in score], pa.float64())], ["lang_pred", "score"])
 
-    found = kept.withColumns({"_letters": has_letter, "_found": predict("text")})
+    found = kept.withColumns({"_letters": has_letter("text"), "_found": predict("text")})
     return found.withColumns(
         {
             "lang_pred": F.when(F.col("_letters"), F.col("_found.lang_pred")).otherwise(UNDETERMINED),
