@@ -16,7 +16,7 @@ from netsift.llm.language import UNDETERMINED, fit_language_model, has_letter, i
 from netsift.llm.leaks import find_leaks, question_and_answer
 from netsift.llm.mixing import mix_sources
 from netsift.llm.secrets import mask_secrets
-from netsift.llm.tables import join_by_id
+from netsift.llm.tables import join_by_id, number_rows
 from netsift.session import materialize
 
 
@@ -33,14 +33,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
+    """Keeps one row of each group of near duplicates, the one with the smallest doc_id."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark table."""
-    leaks = find_leaks(docs, question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
-    return join_by_id(docs, leaks, "left_anti")
+    """Drops documents that hold an item of the benchmark table, each row by its own text."""
+    rows = number_rows(docs)
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    leaks = find_leaks(texts, question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return join_by_id(rows, leaks.select(F.col("doc_id").alias("_row")), "left_anti", key="_row").select(docs.columns)
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.llm.components import connected_components
-from netsift.llm.tables import in_small_batches, join_by_id
+from netsift.llm.tables import in_small_batches, join_by_id, number_rows
 from netsift.llm.words import mix, shingles, text_pieces, word_hashes
 from netsift.session import materialize
 
@@ -295,12 +295,18 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller doc_id in their component.
+    """``docs`` with one row of each component of similar texts: the one with the smallest doc_id.
 
-    Rows that share a doc_id count as one document and stay or go together; rows with a null doc_id stay.
+    Every row is decided by itself: rows that share a doc_id are only similar if their texts are, and
+    a null doc_id comes after all others.  Texts that are null or have no words stay.
     """
-    found = similar_components(docs, words, percent)
-    return join_by_id(docs, found.where("component_id != doc_id"), "left_anti")
+    rows = number_rows(docs)
+    found = similar_components(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    found = materialize(found.select(F.col("doc_id").alias("_row"), "component_id"), "components")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    surplus = found.join(first.select("first._row"), "_row", "left_anti")
+    return join_by_id(rows, surplus, "left_anti", key="_row").select(docs.columns)
 
 
 def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

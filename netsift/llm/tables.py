@@ -22,10 +22,18 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def join_by_id(texts: DataFrame, ids: DataFrame, how: str, most_sent: int = 1_000_000) -> DataFrame:
-    """Semi or anti join of texts with a table of doc_ids.
+def number_rows(texts: DataFrame) -> DataFrame:
+    """``texts`` with a column ``_row`` that differs in every row, written once so that it never changes.
+
+    A doc_id may be null or stand in several rows; this number tells them apart.
+    """
+    return materialize(texts.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def join_by_id(texts: DataFrame, ids: DataFrame, how: str, most_sent: int = 1_000_000, key: str = "doc_id") -> DataFrame:
+    """Semi or anti join of texts with a table of doc_ids, or of another ``key``.
 
     Up to ``most_sent`` ids, some 8 MB, go to every task, so that the texts needn't move; more are joined by a shuffle.
     """
-    ids = materialize(ids.select("doc_id").distinct(), "ids")
-    return texts.join(F.broadcast(ids) if ids.count() <= most_sent else ids, "doc_id", how).select(texts.columns)
+    ids = materialize(ids.select(key).distinct(), "ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= most_sent else ids, key, how).select(texts.columns)

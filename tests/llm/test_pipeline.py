@@ -1,4 +1,6 @@
-from corpus_pipeline import keep_known_languages
+from collections import Counter
+
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -7,3 +9,24 @@ def test_unlabelled_texts_are_kept(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "é", None), (3, "12 ...", None), (4, "", None), (5, None, None)], SCHEMA)
     kept = keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def numbers(first: int) -> str:
+    return " ".join(f"w{i}" for i in range(first, first + 60))
+
+
+def test_one_row_of_each_group_whatever_its_doc_id(spark):
+    copied, nameless, unique = numbers(0), numbers(100), numbers(200)
+    rows = [(7, copied)] * 3 + [(None, nameless)] * 3 + [(5, copied + " end"), (7, unique), (None, copied), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
+    kept = Counter((r.doc_id, r.text) for r in keep_one_of_each_group(spark, docs, "").collect())
+    assert kept == {(5, copied + " end"): 1, (None, nameless): 1, (7, unique): 1, (8, None): 2}
+
+
+def test_leaks_are_dropped_row_by_row(spark, tmp_path):
+    item = numbers(0) + ". The answer."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item, None), (3, item, None), (3, numbers(100), None), (None, numbers(200), None)], SCHEMA)
+    kept = drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, numbers(100)), (None, numbers(200))}
