@@ -43,7 +43,8 @@ ENCODINGS = {
     "base64url": _LARGE + _SMALL + _DIGITS + b"-_",
 }
 _NOT_IN_TOKENS = np.ones(256, bool)
-_NOT_IN_TOKENS[list(_DIGITS + _SMALL + _LARGE + b"+/_-=")] = False
+# An equals sign separates a name from its value, or pads a token's end; it is in no alphabet.
+_NOT_IN_TOKENS[list(_DIGITS + _SMALL + _LARGE + b"+/_-")] = False
 _SHORTEST = 20
 
 _SPANS = "struct<known: array<struct<start: int, kind: int, end: int>>, tokens: array<struct<start: int, end: int, length_class: int, evidence: int>>>"
@@ -102,9 +103,8 @@ def _scan_text(text: bytes, tokens: list[tuple[int, int]], keywords: bool, ordin
     known = _known_spans(text, tokens, keywords)
     more = []
     for a, b in tokens:
-        token = text[a:b].strip(b"=")
-        a, b = a + text[a:b].index(token), a + text[a:b].index(token) + len(token)
-        if len(token) < _SHORTEST or any(x < b and a < y for x, _, y in known) or not (alphabet := _encoding(token)):
+        token = text[a:b]
+        if any(x < b and a < y for x, _, y in known) or not (alphabet := _encoding(token)):
             continue
         if randomness(token, alphabet) < doubt:
             continue

@@ -100,6 +100,15 @@ def test_secrets_by_shape_and_by_randomness(spark):
     assert masked[0] == texts[0].replace(key, "[secret]") and masked[4] is None and masked[5] == ""
 
 
+def test_random_values_behind_an_equals_sign(spark):
+    # Made-up keys; none of them opens anything.
+    key = "".join(random.Random(8).choices(string.ascii_letters + string.digits, k=40))
+    texts = [f"aws_secret_access_key={key}", f"https://host.example/file?sig={key}&part=2", f"{key}== end"]
+    ordinary = [" ".join(words(i, 50)) for i in range(20)]
+    masked = {r.doc_id: r.text for r in mask_secrets(table(spark, texts + ordinary)).collect()}
+    assert [masked[i] for i in range(3)] == [t.replace(key, "[secret]") for t in texts]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     texts = [" ".join(["w"] * (5 + i % 9)) for i in range(3000)] + [None, ""]
     docs = table(spark, texts, source=lambda i: None if i % 10 == 9 else "abc"[min(2, i % 10 // 3)])
