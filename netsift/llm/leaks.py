@@ -20,27 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.tables import in_small_batches
-from netsift.llm.words import PUNCTUATION, shingles, text_pieces, word_hashes
+from netsift.llm.words import PUNCTUATION, KnownWords, shingles, text_pieces, word_hashes
 
 _BLOCK = 16
-_FILTER_BITS = 20
-
-
-class _Known:
-    """Finds the words of a document that belong to a sorted vocabulary."""
-
-    def __init__(self, vocabulary: np.ndarray):
-        self.vocabulary = vocabulary
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[vocabulary >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the known words, and their numbers in the vocabulary."""
-        places = np.flatnonzero(self.maybe[words >> np.uint64(64 - _FILTER_BITS)])
-        numbers = np.searchsorted(self.vocabulary, words[places])
-        numbers[numbers == len(self.vocabulary)] = 0
-        real = self.vocabulary[numbers] == words[places] if len(self.vocabulary) else np.zeros(len(places), bool)
-        return places[real], numbers[real]
 
 
 @dataclass
@@ -97,10 +79,10 @@ class LeakIndex:
             term: _Posting([i for i, _ in p], w := [x for _, x in p], max(w), [max(w[k : k + _BLOCK]) for k in range(0, len(w), _BLOCK)])
             for term, p in postings.items()
         }
-        self.known = _Known(vocabulary)
+        self.known = KnownWords(vocabulary)
         # A passage that lacks too many of an item's heaviest terms can't reach its threshold.
         terms = sorted(telling)
-        self.telling = _Known(vocabulary[terms])
+        self.telling = KnownWords(vocabulary[terms])
         self.told = np.array([i for t in terms for i in telling[t]], np.int64)
         self.told_from = np.cumsum([0, *(len(telling[t]) for t in terms)])
 
@@ -187,7 +169,7 @@ def _read_items(rows: pa.Table) -> list[_Item]:
 
 def _count_words(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How often each word of the vocabulary stands in all documents, and the number of all words."""
-    known = _Known(vocabulary)
+    known = KnownWords(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, np.int64)

@@ -26,6 +26,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _SPAN = 1 << 18
+_FILTER_BITS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -101,6 +102,23 @@ def word_hashes(column: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.n
     return hash_spans(raw, starts, ends), np.searchsorted(starts, offsets)
 
 
+class KnownWords:
+    """Finds the words of texts that belong to a sorted vocabulary of hashes."""
+
+    def __init__(self, vocabulary: np.ndarray):
+        self.vocabulary = vocabulary
+        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
+        self.maybe[vocabulary >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the known words, and their numbers in the vocabulary."""
+        places = np.flatnonzero(self.maybe[words >> np.uint64(64 - _FILTER_BITS)])
+        numbers = np.searchsorted(self.vocabulary, words[places])
+        numbers[numbers == len(self.vocabulary)] = 0
+        real = self.vocabulary[numbers] == words[places] if len(self.vocabulary) else np.zeros(len(places), bool)
+        return places[real], numbers[real]
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words; fewer words make one shingle of all, none make none."""
     size = min(size, len(words))
