@@ -15,10 +15,13 @@ Sorting a pair's edges by time, the part of edge i not already covered by
 earlier ones is [max(t_i - h, t_{i-1} + h + 1), t_i + h], so the union is a
 set of disjoint pieces.  Each piece adds +1 at its start and -1 one
 millisecond after its end, and the count at x is the running sum of those
-deltas up to x.  Every step is a lag or a running sum; when a host is too busy
-for one task they run per time bucket (see :mod:`netsift.operators.prefix`),
-so a hot host or pair is spread over many tasks.  The cost is a few sorts of
-a handful of rows per flow.
+deltas up to x.
+
+The deltas are added up per host and millisecond before the running sum, so the
+rows that a host brings to it follow the time it was seen, not its number of
+flows.  Flows then look up the counts of their two hosts at their start.  Where even
+that is too much for one task, the scans run per time bucket (see
+:mod:`netsift.operators.prefix`).
 """
 
 from __future__ import annotations
@@ -31,93 +34,70 @@ from netsift.schemas import FAN_COLUMNS
 
 
 def fan_metrics(
-    flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000, max_host_rows: int = 2_000_000
+    flows: DataFrame,
+    window_s: int = 10,
+    bucket_ms: int = 60_000,
+    max_host_rows: int = 2_000_000,
+    of: DataFrame | None = None,
 ) -> DataFrame:
     """Exact fan counts per flow: ``flow_id`` plus the four ``FAN_COLUMNS`` (bigint).
 
     ``flows`` needs ``flow_id``, ``src_ip``, ``dst_ip`` and
-    ``bidirectional_first_seen_ms``; flow ids must be unique.  When some host
-    has more than ``max_host_rows`` edges the scans run per ``bucket_ms`` time
-    bucket; otherwise per host.  Neither choice changes the result.
+    ``bidirectional_first_seen_ms``; flow ids must be unique.  ``of`` names the flows to
+    count for, all by default; they see every flow of ``flows``, and themselves only if
+    they are among them.  When some host has more than ``max_host_rows`` edges the scans
+    run per ``bucket_ms`` time bucket; otherwise per host.  Neither choice changes the result.
     """
     half = (window_s * 1000) // 2
-    base = flows.select(
-        "flow_id", "src_ip", "dst_ip", F.col("bidirectional_first_seen_ms").alias("t")
-    )
+    start_ms = F.col("bidirectional_first_seen_ms").alias("t")
+    asked = (flows if of is None else of).select("flow_id", "src_ip", "dst_ip", start_ms)
 
     def bucket(c):
         return F.floor(F.col(c) / F.lit(bucket_ms)).cast("bigint")
 
-    edges = base.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("out").alias("role"), F.col("src_ip").alias("host"), F.col("dst_ip").alias("peer")),
-                F.struct(F.lit("in").alias("role"), F.col("dst_ip").alias("host"), F.col("src_ip").alias("peer")),
-            )
-        ).alias("e"),
-        "t",
-    ).select("e.role", "e.host", "e.peer", "t")
-    busiest = edges.groupBy("role", "host").count().agg(F.max("count")).first()[0] or 0
+    def edge(role, host, peer):
+        return F.struct(F.lit(role).alias("role"), F.col(host).alias("host"), F.col(peer).alias("peer"))
+
+    edges = flows.select(F.explode(F.array(edge("out", "src_ip", "dst_ip"), edge("in", "dst_ip", "src_ip"))).alias("e"), start_ms)
+    edges = edges.select("e.role", "e.host", "e.peer", "t")
+    busiest = edges.groupBy("host").count().agg(F.max("count")).first()[0] or 0
     split = busiest > max_host_rows
     if split:
-        edges = bucketed_lag(
-            edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t", max_rows=0
-        )
+        edges = bucketed_lag(edges.withColumn("b", bucket("t")), ["role", "host", "peer"], "b", "t", "prev_t", max_rows=0)
     else:
         edges = edges.withColumn("prev_t", F.lag("t").over(Window.partitionBy("role", "host", "peer").orderBy("t")))
-    start = F.when(F.col("prev_t").isNull(), F.col("t") - half).otherwise(
-        F.greatest(F.col("t") - half, F.col("prev_t") + half + 1)
+    start = F.greatest(F.col("t") - half, F.coalesce(F.col("prev_t") + half + 1, F.col("t") - half))
+    pieces = edges.select("role", "host", start.alias("start"), (F.col("t") + half + 1).alias("stop")).filter("start < stop")
+
+    def change(time, delta):
+        return F.struct(F.col(time).alias("time"), F.lit(delta).alias("delta"))
+
+    changes = pieces.select("role", "host", F.explode(F.array(change("start", 1), change("stop", -1))).alias("c")).select(
+        "host",
+        "c.time",
+        F.when(F.col("role") == "out", F.col("c.delta")).otherwise(0).alias("fan_out"),
+        F.when(F.col("role") == "in", F.col("c.delta")).otherwise(0).alias("fan_in"),
+        F.lit(False).alias("wanted"),
     )
-    no_flow = F.lit(None).cast("bigint")
-    no_name = F.lit(None).cast("string")
-    # Each disjoint piece adds +1 at its start and -1 one millisecond after its end.
-    events = (
-        edges.select("role", "host", start.alias("start"), (F.col("t") + half + 1).alias("stop"))
-        .filter(F.col("start") < F.col("stop"))
-        .select(
-            "role",
-            "host",
-            F.explode(
-                F.array(
-                    F.struct(F.col("start").alias("time"), F.lit(1).alias("delta")),
-                    F.struct(F.col("stop").alias("time"), F.lit(-1).alias("delta")),
-                )
-            ).alias("ev"),
-        )
-        .select("role", "host", "ev.time", "ev.delta", F.lit(0).alias("kind"), no_flow.alias("flow_id"), no_name.alias("which"))
+    looked_up = asked.select(
+        F.explode(F.array("src_ip", "dst_ip")).alias("host"), F.col("t").alias("time"),
+        F.lit(0).alias("fan_out"), F.lit(0).alias("fan_in"), F.lit(True).alias("wanted"),
     )
-    probe_specs = [
-        ("fan_out_src", "out", "src_ip"),
-        ("fan_in_src", "in", "src_ip"),
-        ("fan_in_dst", "in", "dst_ip"),
-        ("fan_out_dst", "out", "dst_ip"),
-    ]
-    probes = base.select(
-        "flow_id",
-        "t",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(role).alias("role"), F.col(host).alias("host"), F.lit(name).alias("which"))
-                    for name, role, host in probe_specs
-                ]
-            )
-        ).alias("p"),
-    ).select(
-        "p.role", "p.host", F.col("t").alias("time"), F.lit(0).alias("delta"), F.lit(1).alias("kind"), "flow_id", "p.which"
+    moments = changes.unionByName(looked_up).groupBy("host", "time").agg(
+        F.sum("fan_out").alias("fan_out"), F.sum("fan_in").alias("fan_in"), F.max("wanted").alias("wanted")
     )
-    rows = events.unionByName(probes)
     if split:
-        counted = bucketed_running_sum(
-            rows.withColumn("b", bucket("time")), ["role", "host"], "b", ["time", "kind"], "delta", "cnt", max_rows=0
+        counts = bucketed_running_sum(
+            moments.withColumn("b", bucket("time")), ["host"], "b", ["time"], ["fan_out", "fan_in"], ["out", "in"], max_rows=0
         )
     else:
-        running = Window.partitionBy("role", "host").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, 0)
-        counted = rows.withColumn("cnt", F.sum("delta").over(running))
-    per_flow = counted.filter(F.col("kind") == 1).groupBy("flow_id").agg(
-        *[F.max(F.when(F.col("which") == c, F.col("cnt"))).cast("bigint").alias(c) for c in FAN_COLUMNS]
-    )
-    return per_flow.select("flow_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FAN_COLUMNS])
+        so_far = Window.partitionBy("host").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+        counts = moments.withColumns({"out": F.sum("fan_out").over(so_far), "in": F.sum("fan_in").over(so_far)})
+    counts = counts.filter("wanted").select("host", "time", "out", "in")
+    for side in ("src", "dst"):
+        own = counts.select(F.col("host").alias(f"{side}_ip"), F.col("time").alias("t"), F.col("out").alias(f"fan_out_{side}"), F.col("in").alias(f"fan_in_{side}"))
+        asked = asked.join(own, [f"{side}_ip", "t"], "left")
+    return asked.select("flow_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FAN_COLUMNS])
 
 
 def add_fan_metrics(flows: DataFrame, window_s: int = 10, bucket_ms: int = 60_000) -> DataFrame:

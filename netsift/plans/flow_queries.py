@@ -18,7 +18,7 @@ from netsift.operators.features import (
     quantile_thresholds,
     thresholds_frame,
 )
-from netsift.operators.labeling import label_flows
+from netsift.operators.labeling import label_flows, truth_coverage
 from netsift.plans.prepare import FlowPreparation, final_feature_table
 from netsift.schemas import (
     BEHAVIORAL_FEATURES,
@@ -94,6 +94,11 @@ def label_flows_match_ips_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return label_flows(load_flows(spark, tables_dir), load_truth(spark, tables_dir), match_ips=True)
 
 
+def ground_truth_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attack interval: the flows it marks, those with its addresses, and those with swapped ports."""
+    return truth_coverage(load_truth(spark, tables_dir), load_flows(spark, tables_dir))
+
+
 def attack_share_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application and label: flows, mean and maximum source fan-out."""
     flows = load_flows(spark, tables_dir)
