@@ -73,3 +73,8 @@ def flag(cond: Column) -> Column:
 def normalized_name(name: str | Column) -> Column:
     """Application name trimmed and lower-cased; null stays null."""
     return F.lower(F.trim(_col(name)))
+
+
+def without_nan(df: DataFrame) -> DataFrame:
+    """NaN in any floating-point column becomes null."""
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c, kind in df.dtypes if kind == "double"})

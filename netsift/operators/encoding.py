@@ -8,7 +8,7 @@ the apply step is a single projection that Catalyst constant-folds.
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.functions.columns import ip_class, port_class, protocol_bucket
@@ -107,8 +107,12 @@ def encode_labels(df: DataFrame, model: StringIndexerModel) -> DataFrame:
     return model.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
-def decode_labels(df: DataFrame, model: StringIndexerModel, column: str, output: str) -> DataFrame:
-    """Code back to the category; the extra code for unseen values gives null."""
-    labels = list(model.labels)
-    mapping = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(i), F.lit(v))])
-    return df.withColumn(output, mapping[F.col(column)])
+def label_coding(spark: SparkSession, model: StringIndexerModel) -> DataFrame:
+    """The fitted coding as a table (code, name), to be stored and joined by later jobs."""
+    return spark.createDataFrame(list(enumerate(model.labels)), "code int, name string")
+
+
+def decode_labels(df: DataFrame, coding: DataFrame, column: str, output: str) -> DataFrame:
+    """``df`` with the name of each code in ``column``; a code that the coding lacks gives null."""
+    names = coding.select(F.col("code").alias("_code"), F.col("name").alias(output))
+    return df.join(names, F.col(column) == F.col("_code"), "left").drop("_code")

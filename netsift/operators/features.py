@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.columns import flag, protocol_anomaly, ratio
 from netsift.operators.quantiles import approx_quantiles, exact_quantiles
-from netsift.schemas import MODEL_FEATURES, ONE_HOT_COLUMNS
+from netsift.schemas import MODEL_FEATURES, ONE_HOT_COLUMNS, STANDARDIZED_COLUMNS
 
 # Threshold name -> (raw column, probability) used by the rule-based detectors.
 THRESHOLD_SPECS = {
@@ -146,6 +146,11 @@ def add_features(df: DataFrame, thresholds: dict, families=tuple(FAMILIES)) -> D
     return df.withColumns(cols)
 
 
+def with_raw_basis(df: DataFrame) -> DataFrame:
+    """``df`` with its raw values in place of z-scores, for features on raw values."""
+    return df.withColumns({f"z_{c}": F.col(c).cast("double") for c in STANDARDIZED_COLUMNS})
+
+
 def model_feature_columns(df: DataFrame, features: list[str] = MODEL_FEATURES) -> list[Column]:
     """Model inputs as doubles: z-scores under their own names, booleans as 1/0, nulls as 0."""
     out = []

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.operators.assembly import FLOW_KEY, assign_flows, flow_piat, flow_table, raw_flows, tag_application
+from netsift.operators.fan import add_fan_metrics
+from netsift.operators.labeling import add_labels
+from netsift.plans.flow_queries import load_truth
 from netsift.session import work_path
 from netsift.sources.captures import (
     capture_ingest_quality,
@@ -31,7 +34,7 @@ class PacketPreparation:
         self.tables_dir = tables_dir
         self.work_dir = (work_dir or work_path(spark, "extract")).rstrip("/")
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.work_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
@@ -48,11 +51,11 @@ class PacketPreparation:
     def packets(self) -> DataFrame:
         """Typed IP packets; set-aside frames and their counts go to ``quarantine``."""
         write_quarantine(self.packet_records, self.captures, f"{self.work_dir}/quarantine")
-        return self._stage("packets", normalize_packets(self.packet_records, self.captures))
+        return self.stage("packets", normalize_packets(self.packet_records, self.captures))
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return self._stage("assigned", assign_flows(self.packets))
+        return self.stage("assigned", assign_flows(self.packets))
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -64,7 +67,7 @@ class PacketPreparation:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._stage("raw", raw_flows(self.assigned, self.catalog))
+        return self.stage("raw", raw_flows(self.assigned, self.catalog))
 
 
 def scan_capture_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +133,15 @@ def extract_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PacketPreparation(spark, tables_dir).raw
 
 
+def label_captured_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures to labeled flows in one job; writes the raw, the enriched and the labeled stage."""
+    prep = PacketPreparation(spark, tables_dir)
+    enriched = prep.stage("enriched", add_fan_metrics(prep.raw))
+    labeled = prep.stage("labeled", add_labels(enriched, load_truth(spark, tables_dir)))
+    known = [c for c in prep.raw.columns if c != "flow_id"]
+    return labeled.select(*known, "fan_out_src", "fan_in_src", "fan_in_dst", "fan_out_dst", "label")
+
+
 def incremental_capture_ingest(
     spark: SparkSession,
     tables_dir: str,

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.functions.columns import normalized_name, protocol_anomaly
+from netsift.functions.columns import normalized_name, protocol_anomaly, without_nan
 from netsift.operators.encoding import add_categories, add_duration
 from netsift.operators.fan import fan_metrics, host_daily_fan_out
 from netsift.operators.features import (
     THRESHOLD_SPECS,
+    add_features,
     quantile_thresholds,
     thresholds_frame,
+    with_raw_basis,
 )
 from netsift.operators.labeling import label_flows, truth_coverage
 from netsift.plans.prepare import FlowPreparation, final_feature_table
@@ -197,6 +199,19 @@ def behavioral_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feature_family(spark, tables_dir, BEHAVIORAL_FEATURES)
 
 
+def raw_value_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratio features and the exfiltration rule on raw values.
+
+    Z-scores can be negative or near zero, which turns a ratio's sign or blows it up; raw values keep its meaning.
+    """
+    prep = FlowPreparation(spark, tables_dir, with_labels=False)
+    flows = add_categories(add_duration(without_nan(prep.enriched)))
+    features = add_features(with_raw_basis(flows), quantile_thresholds(flows))
+    rules = {*RULE_COLUMNS, "ip_class_mismatch"} - {"potential_exfiltration"}
+    families = CONNECTION_FEATURES + TIMING_FEATURES + PACKET_FEATURES + BEHAVIORAL_FEATURES
+    return features.select("flow_id", *[c for c in families if c not in rules])
+
+
 def rule_alerts(final: DataFrame) -> DataFrame:
     """One row per (flow, rule) whose flag is 1."""
     entries = F.array(*[F.when(F.col(r) == 1, F.lit(r)) for r in RULE_COLUMNS])

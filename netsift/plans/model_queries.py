@@ -29,10 +29,12 @@ from netsift.operators import metrics as M
 from netsift.operators.encoding import (
     add_duration,
     apply_moments,
+    decode_labels,
     encode_labels,
     fit_label_codes,
     fit_minimums,
     fit_moments,
+    label_coding,
     shift_nonnegative,
 )
 from netsift.operators.labeling import label_flows
@@ -49,6 +51,7 @@ from netsift.plans.prepare import FlowPreparation
 from netsift.schemas import MODEL_FEATURES, STANDARDIZED_COLUMNS
 from netsift.session import work_path
 from netsift.sources.flows import scan_application
+from netsift.sources.versions import current_version, write_versioned
 
 # Final settings of the all-application random forest.
 FOREST_SETTINGS = dict(trees=150, max_depth=5, min_split=4, min_leaf=4, max_features="sqrt", seed=42)
@@ -106,14 +109,28 @@ def split_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_sizes(stratified_folds(labeled_flows(spark, tables_dir)))
 
 
+def _named_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = stratified_split(labeled_flows(spark, tables_dir, keep=["application_name"]))
+    return split.withColumn("app", F.coalesce(F.trim("application_name"), F.lit("Unknown")))
+
+
 def encode_application_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application codes 0..n-1 from the training split's sorted names; unseen names get n."""
-    split = stratified_split(labeled_flows(spark, tables_dir, keep=["application_name"]))
-    named = split.withColumn("app", F.coalesce(F.trim("application_name"), F.lit("Unknown")))
+    named = _named_flows(spark, tables_dir)
     model = fit_label_codes(named.filter(F.col("split") == "train"), "app", "app_code")
     return encode_labels(named, model).select("flow_id", "app", "app_code")
 
 
+def decode_application_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coded flows with their names back, from the stored coding; names unseen in training have none."""
+    named = _named_flows(spark, tables_dir)
+    model = fit_label_codes(named.filter(F.col("split") == "train"), "app", "app_code")
+    store = work_path(spark, "application_coding")
+    write_versioned(label_coding(spark, model), store)
+    coded = encode_labels(named, model).select("flow_id", "app_code")
+    return decode_labels(coded, spark.read.parquet(current_version(spark, store)), "app_code", "app")
+
+
 def _raw_with_split(spark, tables_dir):
     prep = FlowPreparation(spark, tables_dir)
     return stratified_split(add_duration(prep.labeled))
