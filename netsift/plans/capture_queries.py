@@ -6,6 +6,7 @@ stages so that each statistic reads them from Parquet.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,15 @@ from netsift.operators.assembly import FLOW_KEY, assign_flows, flow_piat, flow_t
 from netsift.operators.fan import add_fan_metrics
 from netsift.operators.labeling import add_labels
 from netsift.plans.flow_queries import load_truth
-from netsift.session import work_path
+from netsift.session import checkpoint_root, materialize, work_path
 from netsift.sources.captures import (
     capture_ingest_quality,
     normalize_packets,
     scan_capture_files,
     write_quarantine,
 )
+from netsift.sources.runs import new_run, record_run, recorded_batches, write_run
 from netsift.sources.tables import read_table
-from netsift.sources.versions import write_once
 
 
 class PacketPreparation:
@@ -142,76 +143,47 @@ def label_captured_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labeled.select(*known, "fan_out_src", "fan_in_src", "fan_in_dst", "fan_out_dst", "label")
 
 
+_CAPTURES = "capture_id long"
+
+
 def incremental_capture_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    captures_per_batch: int = 2,
-    max_batches: int | None = None,
+    spark: SparkSession, tables_dir: str, out_dir: str, max_captures: int | None = None
 ) -> DataFrame:
-    """Ingest listed captures not yet recorded in ``out_dir/ingested``, a batch at a time.
-
-    Each batch writes its typed packets and assembled flows to its own folder
-    (``packets/batch=<first>_<last>``, ``flows/batch=...``) once, and then
-    appends its capture ids to the ingest record.  A run that stops after any
-    batch resumes with the captures it had not recorded; a batch cut short
-    before its record is written is redone, reusing a folder that completed,
-    so no capture is counted twice or lost and nothing is deleted.  Readers
-    only see captures present in the record.  Returns per recorded capture
-    the packets and flows ingested.
+    """Ingest the listed captures not yet recorded in ``out_dir``, all in one run.
+
+    A run writes the typed packets and the assembled flows of its captures and then records them, so
+    the input is read once however many captures are new.  A run that stops before that leaves no
+    trace for readers, and the next one takes its captures again: none is counted twice or lost.
+    ``max_captures`` ends a run after the first ones by id.  Returns per recorded capture the packets and flows ingested.
     """
     out_dir = out_dir.rstrip("/")
-    record_path = f"{out_dir}/ingested"
     captures = read_table(spark, tables_dir, "captures")
-    packets = read_table(spark, tables_dir, "packets")
-    listed = [r.capture_id for r in scan_capture_files(captures).select("capture_id").orderBy("capture_id").collect()]
-    done = set(_recorded(spark, record_path))
-    todo = [c for c in listed if c not in done]
-    batches = [todo[i : i + captures_per_batch] for i in range(0, len(todo), captures_per_batch)]
-    for n, batch in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
-        key = f"{batch[0]}_{batch[-1]}"
-        name = f"batch={key}"
-        chosen = packets.filter(F.col("capture_id").isin(batch))
-        typed = normalize_packets(chosen, captures)
-        write_once(typed, f"{out_dir}/packets/{name}")
-        stored = spark.read.parquet(f"{out_dir}/packets/{name}")
-        write_once(flow_table(assign_flows(stored)), f"{out_dir}/flows/{name}")
-        spark.createDataFrame([(c, key) for c in batch], "capture_id long, batch string").write.mode("append").parquet(
-            record_path
-        )
+    known = recorded_batches(spark, out_dir, _CAPTURES)
+    todo = scan_capture_files(captures).select("capture_id").join(known, "capture_id", "left_anti")
+    if max_captures is not None:
+        todo = todo.orderBy("capture_id").limit(max_captures)
+    todo = materialize(todo, "new_captures")
+    if not todo.isEmpty():
+        run = new_run()
+        chosen = read_table(spark, tables_dir, "packets").join(todo, "capture_id", "left_semi")
+        packets = write_run(normalize_packets(chosen, captures), f"{out_dir}/packets", run)
+        write_run(flow_table(assign_flows(packets)), f"{out_dir}/flows", run)
+        record_run(todo, out_dir, run)
     return ingested_counts(spark, out_dir)
 
 
-def _recorded(spark: SparkSession, record_path: str) -> list[int]:
-    try:
-        return [r.capture_id for r in spark.read.parquet(record_path).select("capture_id").distinct().collect()]
-    except Exception as err:
-        # A first run has no record yet.
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-
-
 def ingested_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Packets and flows per recorded capture, read only from recorded batches."""
-    record = spark.read.parquet(f"{out_dir}/ingested").dropDuplicates(["capture_id"])
-    pk = spark.read.parquet(f"{out_dir}/packets").groupBy("capture_id", "batch").agg(F.count(F.lit(1)).alias("packets"))
-    fl = spark.read.parquet(f"{out_dir}/flows").groupBy("capture_id", "batch").agg(F.count(F.lit(1)).alias("flows"))
-    out = record.join(pk, ["capture_id", "batch"], "left").join(fl, ["capture_id", "batch"], "left")
-    return out.select(
-        "capture_id",
-        F.coalesce("packets", F.lit(0)).cast("bigint").alias("packets"),
-        F.coalesce("flows", F.lit(0)).cast("bigint").alias("flows"),
-    )
+    """Packets and flows per recorded capture, read only from recorded runs."""
+    recorded = recorded_batches(spark, out_dir, _CAPTURES)
+    if recorded.isEmpty():
+        return recorded.selectExpr("capture_id", "0L AS packets", "0L AS flows")
+    for name in ("packets", "flows"):
+        rows = spark.read.parquet(f"{out_dir}/{name}").groupBy("capture_id", "run").agg(F.count(F.lit(1)).alias(name))
+        recorded = recorded.join(rows, ["capture_id", "run"], "left")
+    return recorded.select("capture_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("packets", "flows")])
 
 
 def incremental_capture_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every capture of ``tables_dir`` not yet ingested; the output folder is stable per table folder."""
-    import hashlib
-
-    from netsift.session import checkpoint_root
-
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return incremental_capture_ingest(spark, tables_dir, f"{checkpoint_root(spark)}/netsift/ingest/{tag}")
+    return incremental_capture_ingest(spark, tables_dir, f"{checkpoint_root(spark)}/netsift/captures/{tag}")

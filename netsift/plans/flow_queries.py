@@ -142,11 +142,8 @@ def profile_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_ground_truth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid attack intervals; invalid rows are written to a quarantine folder."""
-    valid, _ = quarantine_ground_truth(
-        read_table(spark, tables_dir, "attack_intervals"), work_path(spark, "truth_quarantine")
-    )
-    return valid
+    """Valid attack intervals; invalid rows and their number are written to a quarantine folder."""
+    return quarantine_ground_truth(read_table(spark, tables_dir, "attack_intervals"), work_path(spark, "truth_quarantine"))
 
 
 def write_flow_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ one application reads only that partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netsift.functions.columns import normalized_name
 from netsift.schemas import FLOW_COLUMNS, FLOW_CORE_COLUMNS
+from netsift.session import materialize
+from netsift.sources.runs import new_run, record_run, recorded_batches, write_run
 from netsift.sources.versions import current_version, write_once, write_versioned
 
 
@@ -113,23 +115,34 @@ def scan_feature_store(spark: SparkSession, path: str, application: str | None =
     return df
 
 
-def merge_flow_batch(batch: DataFrame, table_path: str, batch_key: str) -> None:
-    """Merge one export batch into the flow table.
+_BATCHES = "batch string, rows long, digest string"
 
-    The table is a folder of batch folders, named by the batch's key and a digest of its
-    rows.  Merging the same rows again changes nothing; a batch delivered again with more
-    rows is merged beside the first.  Readers collapse rows per flow id with
-    :func:`read_merged_flows`.
+
+def merge_flow_batches(records: DataFrame, table_path: str, batch: Column) -> None:
+    """Merge export batches into the flow table: the rows of ``records`` by the value of ``batch``.
+
+    All batches are written together, whatever their number.  A batch is known by its value and by the
+    number and the added-up hashes of its rows.  Merging the same rows again changes nothing; a batch
+    delivered again with other rows is merged beside the first.  Readers collapse rows per flow
+    id with :func:`read_merged_flows`.
     """
-    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in batch_key)
-    rows, digest = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(*batch.columns))).first()
-    write_once(batch, f"{table_path.rstrip('/')}/batch={safe}_{rows}_{(digest or 0) & 0xFFFFFFFFFFFFFFFF:016x}")
+    spark = records.sparkSession
+    hashes = F.sum(F.xxhash64(*records.columns).cast("decimal(20, 0)")).cast("string")
+    named = records.withColumn("_batch", F.coalesce(batch.cast("string"), F.lit("")))
+    found = named.groupBy(F.col("_batch").alias("batch")).agg(F.count(F.lit(1)).alias("rows"), hashes.alias("digest"))
+    new = materialize(found.join(recorded_batches(spark, table_path, _BATCHES), ["batch", "rows", "digest"], "left_anti"), "new_batches")
+    if new.isEmpty():
+        return
+    run = new_run()
+    write_run(named.join(new, F.col("_batch") == F.col("batch"), "left_semi").drop("_batch"), table_path, run)
+    record_run(new, table_path, run)
 
 
 def read_merged_flows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """The merged flow table: one row per flow id, earliest export time kept."""
-    raw = spark.read.schema(schema).parquet(table_path)
-    return normalize_flows(raw, keep_exported_at=True)
+    runs = recorded_batches(spark, table_path, _BATCHES).select("run").distinct()
+    raw = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(table_path)
+    return normalize_flows(raw.join(runs, "run", "left_semi"), keep_exported_at=True)
 
 
 def compact_flow_table(spark: SparkSession, table_path: str, schema: T.StructType, out_path: str) -> None:

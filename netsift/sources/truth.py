@@ -37,9 +37,15 @@ def read_ground_truth(truth: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned.filter(ok), cleaned.filter(~ok | ok.isNull())
 
 
-def quarantine_ground_truth(truth: DataFrame, quarantine_path: str) -> tuple[DataFrame, int]:
-    """Validate, write rejected rows to ``quarantine_path`` and return (valid, rejected count)."""
+def quarantine_ground_truth(truth: DataFrame, quarantine_path: str) -> DataFrame:
+    """Validate the intervals and give the valid ones.
+
+    Rejected rows are written to ``<quarantine_path>/rows``, and beside them to ``<quarantine_path>/counts``
+    how many rows were valid and how many were rejected.
+    """
     valid, rejected = read_ground_truth(truth)
-    rejected.write.mode("errorifexists").parquet(quarantine_path)
-    count = rejected.sparkSession.read.parquet(quarantine_path).count()
-    return valid, count
+    rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/rows")
+    stored = rejected.sparkSession.read.parquet(f"{quarantine_path}/rows")
+    counts = valid.agg(F.count(F.lit(1)).alias("valid")).join(stored.agg(F.count(F.lit(1)).alias("rejected")))
+    counts.write.mode("errorifexists").parquet(f"{quarantine_path}/counts")
+    return valid

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from netsift.schemas import FLOW_CORE_SCHEMA, FLOW_RECORD_SCHEMA
 from netsift.sources.flows import (
-    merge_flow_batch,
+    merge_flow_batches,
     normalize_flows,
     profile_columns,
     read_merged_flows,
@@ -11,7 +11,7 @@ from netsift.sources.flows import (
     write_stage,
 )
 from netsift.sources.tables import read_table
-from netsift.sources.truth import read_ground_truth
+from netsift.sources.truth import quarantine_ground_truth, read_ground_truth
 from netsift.sources.captures import scan_capture_files
 
 
@@ -53,14 +53,24 @@ def test_stage_round_trip_replaces(spark, tmp_path, small_dir):
     assert back.exceptAll(flows).count() == 0 and flows.exceptAll(back).count() == 0
 
 
-def test_merge_batches_idempotent(spark, tmp_path, odd_dir):
+def test_merged_batches_are_kept_once(spark, tmp_path, odd_dir):
     records = read_table(spark, odd_dir, "flow_records")
-    hours = [r[0] for r in records.select(F.date_trunc("hour", "exported_at")).distinct().collect()]
-    table = str(tmp_path / "merged")
-    for h in hours + hours[:3]:
-        merge_flow_batch(records.filter(F.date_trunc("hour", "exported_at") == F.lit(h)), table, str(h))
+    table, hour = str(tmp_path / "merged"), F.date_trunc("hour", "exported_at")
+    early = F.col("exported_at") < records.agg(F.timestamp_seconds(F.expr("percentile(unix_seconds(exported_at), 0.5)"))).first()[0]
+    for delivery in (records.filter(~early), records, records):
+        merge_flow_batches(delivery, table, hour)
+    stored = spark.read.parquet(table)
     merged = read_merged_flows(spark, table, FLOW_RECORD_SCHEMA)
     assert merged.count() == records.select("flow_id").distinct().count()
+    # Only the hour that the first delivery cut in two is stored twice.
+    assert stored.select("run").distinct().count() == 2
+    assert stored.groupBy(hour).agg(F.count_distinct("run").alias("runs")).filter("runs > 1").count() <= 1
+
+
+def test_batches_with_equal_rows_are_told_apart(spark, tmp_path):
+    for flows in ([1, 2, 2], [1, 3, 3], [2, 1, 2]):
+        merge_flow_batches(spark.createDataFrame([(i,) for i in flows], "flow_id long"), str(tmp_path / "t"), F.lit("hour 1"))
+    assert sorted(r.flow_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 1, 2, 2, 3, 3]
 
 
 def test_capture_listing_is_exact_suffix(spark):
@@ -81,10 +91,8 @@ def test_incomplete_batch_is_written_again(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 100
 
 
-def test_batch_delivered_again_with_more_rows(spark, tmp_path):
-    from netsift.sources.flows import merge_flow_batch
-
-    for rows in (10, 10, 15):
-        merge_flow_batch(spark.range(rows), str(tmp_path / "flows"), "hour 1")
-    assert spark.read.parquet(str(tmp_path / "flows")).select("id").distinct().count() == 15
-    assert spark.read.parquet(str(tmp_path / "flows")).count() == 25
+def test_quarantine_keeps_the_counts(spark, tmp_path, odd_dir):
+    truth = read_table(spark, odd_dir, "attack_intervals")
+    valid = quarantine_ground_truth(truth, str(tmp_path / "q")).count()
+    counts = spark.read.parquet(str(tmp_path / "q" / "counts")).collect()
+    assert counts == [(valid, truth.count() - valid)] and spark.read.parquet(str(tmp_path / "q" / "rows")).count() == truth.count() - valid
