@@ -149,14 +149,8 @@ def has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added; existing columns of these names are replaced.
-
-    A text that is null or has no letter gets ``und`` and 0, as does every text when there is no model.
-    """
-    kept = in_small_batches(docs).drop("lang_pred", "score")
-    if model is None:
-        return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+def predicted_language(text: str, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for a text column; ``und`` and 0 if it is null or has no letter."""
 
     # The model travels with the task: a few thousand weights for each machine.
     @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -165,13 +159,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         langs = pa.array([x for lang, _ in found for x in lang], pa.string())
         return pa.StructArray.from_arrays([langs, pa.array([x for _, score in found for x in score], pa.float64())], ["lang_pred", "score"])
 
-    found = kept.withColumns({"_letters": has_letter("text"), "_found": predict("text")})
-    return found.withColumns(
-        {
-            "lang_pred": F.when(F.col("_letters"), F.col("_found.lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(F.col("_letters"), F.col("_found.score")).otherwise(0.0),
-        }
-    ).drop("_letters", "_found")
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(has_letter(text), predict(text)).otherwise(unknown)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added; existing columns of these names are replaced.
+
+    A text that is null or has no letter gets ``und`` and 0, as does every text when there is no model.
+    """
+    kept = in_small_batches(docs).drop("lang_pred", "score")
+    if model is None:
+        return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    found = kept.withColumn("_found", predicted_language("text", model))
+    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ _NOT_IN_TOKENS = np.ones(256, bool)
 # An equals sign separates a name from its value, or pads a token's end; it is in no alphabet.
 _NOT_IN_TOKENS[list(_DIGITS + _SMALL + _LARGE + b"+/_-")] = False
 _SHORTEST = 20
+#: More evidence than any token has.
+_NEVER = 2000
 
 _SPANS = "struct<known: array<struct<start: int, kind: int, end: int>>, tokens: array<struct<start: int, end: int, length_class: int, evidence: int>>>"
 _SPANS_TYPE = pa.struct(
@@ -123,27 +125,29 @@ def _scan_text(text: bytes, tokens: list[tuple[int, int]], keywords: bool, ordin
     }
 
 
+def _scan(texts: pa.Array, ordinary: np.ndarray, doubt: float) -> Iterator[dict | None]:
+    """The known spans and the random tokens of each text; None if there are none."""
+    raw, offsets = text_buffer(texts)
+    starts, ends = find_words(raw, offsets, _NOT_IN_TOKENS)
+    long = ends - starts >= _SHORTEST
+    starts, ends = starts[long], ends[long]
+    begins = np.searchsorted(starts, offsets)
+    for row in range(len(texts)):
+        first, last = offsets[row], offsets[row + 1]
+        text = raw[first:last].tobytes()
+        low = text.lower()
+        keywords = any(k in low for k in _KEYWORDS)
+        own = slice(begins[row], begins[row + 1])
+        tokens = list(zip((starts[own] - first).tolist(), (ends[own] - first).tolist()))
+        yield _scan_text(text, tokens, keywords, ordinary, doubt) if keywords or tokens else None
+
+
 def _scanner(ordinary: np.ndarray, doubt: float):
     """Column function that gives the known spans and the random tokens of a text; null if there are none."""
 
     @F.arrow_udf(_SPANS)
     def scan(column: pa.Array) -> pa.Array:
-        out: list[dict | None] = [None] * len(column)
-        for at, texts in text_pieces(column):
-            raw, offsets = text_buffer(texts)
-            starts, ends = find_words(raw, offsets, _NOT_IN_TOKENS)
-            long = ends - starts >= _SHORTEST
-            starts, ends = starts[long], ends[long]
-            begins = np.searchsorted(starts, offsets)
-            for row in range(len(texts)):
-                first, last = offsets[row], offsets[row + 1]
-                text = raw[first:last].tobytes()
-                low = text.lower()
-                keywords = any(k in low for k in _KEYWORDS)
-                own = slice(begins[row], begins[row + 1])
-                if keywords or begins[row + 1] > begins[row]:
-                    out[at + row] = _scan_text(text, list(zip((starts[own] - first).tolist(), (ends[own] - first).tolist())), keywords, ordinary, doubt)
-        return pa.array(out, _SPANS_TYPE)
+        return pa.array([found for _, texts in text_pieces(column) for found in _scan(texts, ordinary, doubt)], _SPANS_TYPE)
 
     return scan
 
@@ -183,6 +187,13 @@ def _thresholds(spans: DataFrame, false_share: float) -> dict[int, int]:
     return limits
 
 
+def _fit(docs: DataFrame, false_share: float, doubt: float) -> tuple[np.ndarray, dict[int, int]]:
+    """What all documents tell: how common each byte is, and the least evidence for each length class."""
+    ordinary = _ordinary_letters(docs)
+    found = docs.select(_scanner(ordinary, doubt)("text").alias("found")).where("found is not null")
+    return ordinary, _thresholds(found, false_share)
+
+
 def find_secrets(docs: DataFrame, false_share: float = 0.01, doubt: float = 0.001) -> DataFrame:
     """``docs`` with a column ``secrets``: an array of (start, kind, end) by start, then kind.
 
@@ -192,37 +203,55 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, doubt: float = 0.00
     tokens that show more structure than all but ``doubt`` of random strings are left out.
     """
     docs = in_small_batches(docs).drop("secrets")
-    scan = _scanner(_ordinary_letters(docs), doubt)
-    limits = _thresholds(docs.select(scan("text").alias("found")).where("found is not null"), false_share)
+    ordinary, limits = _fit(docs, false_share, doubt)
     enough = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<int, int>")
 
     def as_span(token: Column) -> Column:
         return F.struct(token["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), token["end"].alias("end"))
 
-    random = F.transform(F.filter("_found.tokens", lambda t: t["evidence"] >= F.coalesce(enough[t["length_class"]], F.lit(2000))), as_span)
+    random = F.transform(F.filter("_found.tokens", lambda t: t["evidence"] >= F.coalesce(enough[t["length_class"]], F.lit(_NEVER))), as_span)
     spans = F.array_sort(F.concat("_found.known", random))
     empty = F.array().cast("array<struct<start: int, kind: int, end: int>>")
-    return docs.withColumn("_found", scan("text")).withColumn("secrets", F.coalesce(spans, empty)).drop("_found")
-
-
-@F.arrow_udf(StringType())
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, own in zip(texts, spans):
-        text, at, parts = text.as_py(), 0, []
-        for span in own.as_py() or []:
-            if span["end"] > at:
-                parts += [text[at : span["start"]], "[secret]"] if span["start"] >= at else []
-                at = span["end"]
-        out.append("".join([*parts, text[at:]]) if text is not None else None)
-    return pa.array(out, pa.string())
-
-
-def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[secret]``; texts without any stay as they are."""
-    found = find_secrets(docs)
-    clean = F.when(F.size("secrets") > 0, _without("text", "secrets")).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(docs.columns)
+    return docs.withColumn("_found", _scanner(ordinary, doubt)("text")).withColumn("secrets", F.coalesce(spans, empty)).drop("_found")
+
+
+def _masker(ordinary: np.ndarray, doubt: float, limits: dict[int, int], mask: str):
+    """Column function that gives a text with its secrets replaced."""
+
+    @F.arrow_udf(StringType())
+    def clean(column: pa.Array) -> pa.Array:
+        out = []
+        for _, texts in text_pieces(column):
+            for text, found in zip(texts, _scan(texts, ordinary, doubt)):
+                text = text.as_py()
+                if found:
+                    spans = [(x["start"], x["end"]) for x in found["known"]]
+                    spans += [(x["start"], x["end"]) for x in found["tokens"] if x["evidence"] >= limits.get(x["length_class"], _NEVER)]
+                    text = _replaced(text, sorted(spans), mask)
+                out.append(text)
+        return pa.array(out, pa.string())
+
+    return clean
+
+
+def _replaced(text: str, spans: list[tuple[int, int]], mask: str) -> str:
+    at, parts = 0, []
+    for start, end in spans:
+        if end > at:
+            parts += [text[at:start], mask] if start >= at else []
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(docs: DataFrame, false_share: float = 0.01, doubt: float = 0.001, mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mask``; texts without any stay as they are.
+
+    The secrets are those of :func:`find_secrets`.  A null text stays null, and every other column stays
+    as it is, whatever its name.  An empty table gives an empty one.
+    """
+    docs = in_small_batches(docs)
+    ordinary, limits = _fit(docs, false_share, doubt)
+    return docs.withColumn("text", _masker(ordinary, doubt, limits, mask)("text"))
 
 
 def _joined(spans: Column) -> Column:
