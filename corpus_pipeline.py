@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.jaccard_join import drop_near_duplicates
-from netsift.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_languages
+from netsift.llm.language import UNDETERMINED, fit_language_model, has_letter, predicted_language
 from netsift.llm.leaks import find_leaks, question_and_answer
 from netsift.llm.mixing import mix_sources
 from netsift.llm.secrets import mask_secrets
@@ -20,6 +20,13 @@ from netsift.llm.tables import join_by_id, number_rows
 from netsift.session import materialize
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores at its end if the documents have such a column already."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are in no language: null ones and those without a letter.
 
@@ -28,8 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if model is None:
         return docs.where(has_letter("text"))
-    found = identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return docs.where(predicted_language("text", model)["lang_pred"] != UNDETERMINED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +52,24 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets inside the texts and keeps every document."""
+    """Replaces secrets inside the texts, counts ``n_chars`` anew where there is such a column, and keeps every document.
+
+    A null text stays null.
+    """
     masked = mask_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, with its number of words and the copy's number."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, "size", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    """One row for each time that the mix takes a document, with ``size`` (its number of words) and ``copy`` (1 for the first).
+
+    Texts that are null or have no words are never taken.  Where the documents have columns of these
+    names, the new ones end in an underscore.
+    """
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_document"))
+    mixed = mix_sources(rows).where("copies > 0")
+    size, copy = _free_name(docs, "size"), _free_name(docs, "copy")
+    return mixed.select("_document.*", F.col("size").alias(size), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(copy))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
