@@ -8,14 +8,16 @@ Not all pairs need a posting.  Two signatures that agree in ``matches`` coordina
 when the most common pairs of each are skipped, so only the rarest are posted (the prefix).
 The skipped coordinates are counted afterwards, from a byte of each coordinate in a few integers.
 
-Long lists are not expanded into all pairs.  Each list's members first meet the list's smallest set, which
-joins most copies.  After that only members of different components are compared, so no link
-between components is lost.
+Long lists are not expanded into all pairs.  Each list's members first meet one leader, and those still
+apart a second one, which joins most copies.  After that only members of different components are
+compared, each pair in one of its lists, so no link between components is lost.  Where signatures can't tell similar from nearly similar sets, parity
+sketches rule out the latter before a pair is made; they never rule out a similar pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.components import connected_components
+from netsift.llm.jaccard_join import _has_room, _parities
 from netsift.llm.tables import in_small_batches, join_by_id
 from netsift.llm.words import mix, shingles, text_pieces, word_hashes
 from netsift.session import materialize
@@ -33,7 +36,8 @@ COORDINATES = 48
 #: short of it with a chance of about one in 100,000, and more similar ones far less often.
 MATCHES = 26
 
-_LOAD_BITS = 18
+#: A coordinate-value pair is common if more than one set in this number has it, and at least a few have.
+_COMMON_SHARE, _FEW = 100_000, 8
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LANES = [f"lane{k}" for k in range(COORDINATES // 8)]
 _LOWEST_BITS = 0x0101010101010101
@@ -62,7 +66,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: doc_id, number of distinct shingles, an id that equal sets share, and the signature; null without words."""
+    """Per row: doc_id, number of distinct shingles, an id that equal sets share, the signature and the parities; null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,29 +77,33 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 found = signatures(filled).view(np.int64) if filled else np.empty((0, COORDINATES), np.int64)
                 pairs = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), COORDINATES).cast(pa.list_(pa.int64()))
                 columns = [batch["doc_id"].slice(at, len(sets)), pa.array(counts), pa.array(_set_ids(filled)).take(places), pairs.take(places)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "pairs"])
+                columns.append(pa.array([_parities(s) if len(s) else None for s in sets], pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "pairs", "odd"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, pairs array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, pairs array<long>, odd array<long>")
 
 
-def _post(sets: DataFrame, matches: int) -> DataFrame:
-    """The postings: one row (key, set_id) for each set and coordinate-value pair of its prefix."""
-    # How common pairs are is only needed to order them; any order gives the same candidates.
-    slot = F.shiftrightunsigned("pair", 64 - _LOAD_BITS).alias("slot")
-    common = sets.select(F.explode("pairs").alias("pair")).groupBy(slot).count().toArrow()
-    loads = np.zeros(1 << _LOAD_BITS, np.int64)
-    loads[common["slot"].to_numpy()] = common["count"].to_numpy()
-    prefix = COORDINATES - matches + 1
+def _prefixes(sets: DataFrame, matches: int) -> DataFrame:
+    """The coordinate-value pairs under which each set is posted: set_id and prefix, common ones last."""
+    # At most COORDINATES * _COMMON_SHARE pairs can be common.  They only set the order; any order gives the same candidates.
+    least = max(_FEW, sets.count() // _COMMON_SHARE)
+    common = sets.select(F.explode("pairs").alias("pair")).groupBy("pair").count().where(F.col("count") > least).toArrow()
+    known = common["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, counts = np.append(known[order], np.uint64(0)), np.append(common["count"].to_numpy()[order], 0)
+    length = COORDINATES - matches + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = batch["pairs"].flatten().to_numpy().view(np.uint64).reshape(-1, COORDINATES)
-            # Ties must be broken alike in every set, so the pair's own value decides among equally common ones.
-            order = np.lexsort((pairs, loads[pairs >> np.uint64(64 - _LOAD_BITS)]), axis=1)[:, :prefix]
-            keys = np.take_along_axis(pairs, order, axis=1).view(np.int64).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(batch["set_id"].to_numpy(), prefix))], ["key", "set_id"])
+            at = np.searchsorted(known[:-1], pairs)
+            # Equally common pairs must stand in the same order in every set, so their values decide.
+            rarest = np.lexsort((pairs, np.where(known[at] == pairs, counts[at], 0)), axis=1)[:, :length]
+            prefix = np.take_along_axis(pairs, rarest, axis=1).view(np.int64)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(prefix.ravel()), length).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["set_id"], lists], ["set_id", "prefix"])
 
-    return sets.select("set_id", "pairs").mapInArrow(run, "key long, set_id long")
+    return sets.select("set_id", "pairs").mapInArrow(run, "set_id long, prefix array<long>")
 
 
 def _lanes() -> list[Column]:
@@ -143,28 +151,43 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perc
     return materialize(both.where((100 + percent) * shared >= percent * (F.size("one") + F.size("other"))).select("a", "b"), "links")
 
 
+def _promising(matches: int, percent: int) -> Column:
+    """Whether the signatures of two rows x and y agree often enough, and their parities leave room for enough overlap."""
+    return (_agreeing("x", "y") >= matches) & _has_room(Fraction(percent, 100), "x.n_shingles", "x.odd", "y.n_shingles", "y.odd")
+
+
 def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _first_meetings(lists: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
-    """Pairs of a list's smallest set with each other member, if their signatures agree often enough."""
-    met = lists.where("set_id != first").select("first", "set_id").distinct()
-    met = met.join(signed.alias("x"), F.col("first") == F.col("x.set_id")).join(signed.alias("y"), met["set_id"] == F.col("y.set_id"))
-    return met.where(_agreeing("x", "y") >= matches).select(*_pair("x.set_id", "y.set_id"))
+def _shuffled(set_id: str) -> Column:
+    """The set id in one of four orders, by the list's key, so that a group's lists have several leaders; undone by itself."""
+    return F.col(set_id).bitwiseXOR(F.shiftleft("key", 62))
+
+
+def _with_leaders(members: DataFrame, leaders: DataFrame, signed: DataFrame, promising: Column) -> DataFrame:
+    """The promising pairs of a list's members (key, set_id) with its leader (key, leader)."""
+    met = members.join(leaders, "key").where("set_id != leader").select("leader", "set_id").distinct()
+    met = met.join(signed.alias("x"), F.col("leader") == F.col("x.set_id")).join(signed.alias("y"), met["set_id"] == F.col("y.set_id"))
+    return met.where(promising).select(*_pair("x.set_id", "y.set_id"))
 
 
-def _later_meetings(lists: DataFrame, signed: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
-    """Pairs of members of one list that belong to different components, if their signatures agree often enough."""
-    members = lists.select("key", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "set_id")), "members")
+def _apart(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of lists that hold several components: key, set_id, their component and the list's largest one."""
+    members = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = materialize(members.select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "members")
     main = members.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("roots"))
-    apart = members.join(main.where("roots > 1").select("key", F.col("most.root").alias("main")), "key")
-    apart = materialize(apart.join(signed, "set_id"), "apart")
-    # Every such pair has a member outside the list's largest component.
+    return materialize(members.join(main.where("roots > 1").select("key", F.col("most.root").alias("main")), "key"), "apart")
+
+
+def _between_components(apart: DataFrame, signed: DataFrame, promising: Column) -> DataFrame:
+    """The promising pairs of members of one list that belong to different components."""
+    apart = materialize(apart.join(signed, "set_id"), "apart_signed")
+    # Every such pair has a member outside the list's largest component.  It is made where it first meets.
     x, y = apart.where("root != main").alias("x"), apart.alias("y")
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & (_agreeing("x", "y") >= matches))
+    here = F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.key")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & promising & here)
     return met.select(*_pair("x.set_id", "y.set_id")).distinct()
 
 
@@ -183,15 +206,23 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, matches
     described = materialize(_describe(docs, words), "described")
     docs = docs.where("doc_id is not null and text is not null")
     own = described.where("doc_id is not null and set_id is not null").groupBy("set_id")
-    sets = materialize(own.agg(F.min("doc_id").alias("doc_id"), F.any_value("pairs").alias("pairs")), "sets")
-    signed = sets.select("set_id", *_lanes())
-
-    postings = materialize(_post(sets, matches), "postings")
-    shared = postings.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
-    lists = materialize(postings.join(shared.select("key", "first"), "key"), "lists")
-    links = _similar(_first_meetings(lists, signed, matches), docs, sets, words, percent)
-    roots = connected_components(links)
-    links = links.unionByName(_similar(_later_meetings(lists, signed, roots, matches), docs, sets, words, percent))
+    sets = materialize(own.agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("pairs").alias("pairs"), F.any_value("odd").alias("odd")), "sets")
+    prefixes = materialize(_prefixes(sets, matches), "prefixes")
+    signed = materialize(sets.select("set_id", "n_shingles", "odd", *_lanes()), "signed")
+    promising = _promising(matches, percent)
+
+    postings = prefixes.select("set_id", F.explode("prefix").alias("key"))
+    shared = postings.groupBy("key").agg(F.min(_shuffled("set_id")).alias("first"), F.max(_shuffled("set_id")).alias("last"))
+    shared = materialize(shared.where("first != last").select("key", _shuffled("first").alias("leader")), "shared")
+    lists = materialize(postings.join(shared.select("key"), "key"), "lists")
+    links = _similar(_with_leaders(lists, shared, signed, promising), docs, sets, words, percent)
+
+    apart = _apart(lists, connected_components(links))
+    second = apart.where("root = main").groupBy("key").agg(F.max(_shuffled("set_id")).alias("last")).select("key", _shuffled("last").alias("leader"))
+    links = links.unionByName(_similar(_with_leaders(apart.where("root != main"), second, signed, promising), docs, sets, words, percent))
+
+    apart = _apart(lists, connected_components(links))
+    links = links.unionByName(_similar(_between_components(apart, signed.join(prefixes, "set_id"), promising), docs, sets, words, percent))
     roots = connected_components(links)
 
     found = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
