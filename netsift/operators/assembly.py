@@ -11,8 +11,9 @@ Plan, per key (and, when a key is too busy for one task, per key and time bucket
 2. each packet's idle-session start is a running maximum of cut times;
 3. an idle session shorter than the active timeout is one flow.  Longer ones
    need sequential cuts (each depends on the previous one); only their
-   distinct packet times go to ``applyInPandas``, which steps from cut to cut
-   with a binary search, so the work is per flow, not per packet;
+   packet times are sorted and walked through, from cut to cut with a binary
+   search.  The walk keeps nothing but the current flow's start, so a session may
+   be of any length;
 4. each packet's flow start is a running maximum over all cut times.
 
 Flow statistics then come from one grouped aggregation (directions relative to
@@ -23,6 +24,7 @@ and, for inter-arrival times, one lag per flow.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -57,19 +59,19 @@ def with_endpoint_key(packets: DataFrame) -> DataFrame:
 
 
 def _active_cuts(active_ms: int):
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.unique(pdf["ts_ms"].to_numpy(np.int64))
-        starts = [int(times[0])]
-        while True:
-            i = int(np.searchsorted(times, starts[-1] + active_ms, side="left"))
-            if i >= len(times):
-                break
-            starts.append(int(times[i]))
-        head = pdf.iloc[0]
-        out = pd.DataFrame({"cut_ms": np.asarray(starts[1:], dtype=np.int64)})
-        for c in KEY + ["_idle_start"]:
-            out[c] = head[c]
-        return out
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walks sorted packet times; all it keeps between batches is the session and the current flow's start."""
+        session, start = None, 0
+        for rows in batches:
+            keys, times, cuts = rows[[*KEY, "_idle_start"]], rows["ts_ms"].to_numpy(np.int64), []
+            begins = np.flatnonzero((keys != keys.shift()).any(axis=1))
+            for at, end in zip(begins, [*begins[1:], len(rows)]):
+                if (own := tuple(keys.iloc[at])) != session:
+                    session, start = own, times[at]
+                while (at := at + int(np.searchsorted(times[at:end], start + active_ms))) < end:
+                    start = times[at]
+                    cuts.append(at)
+            yield rows.iloc[cuts]
 
     return cut
 
@@ -111,21 +113,11 @@ def assign_flows(
     sessions = materialize(sessions, "idle_sessions")
     spans = sessions.groupBy(*KEY, "_idle_start").agg(F.max("ts_ms").alias("_end"))
     long_sessions = spans.filter(F.col("_end") - F.col("_idle_start") >= F.lit(active_ms)).drop("_end")
-    times = (
-        sessions.join(long_sessions, [*KEY, "_idle_start"], "left_semi")
-        .select(*KEY, "_idle_start", "ts_ms")
-        .distinct()
-    )
-    schema = (
-        "cut_ms long, capture_id long, protocol int, _a_ip string, _a_port int, "
-        "_b_ip string, _b_port int, _idle_start long"
-    )
-    cuts = times.groupBy(*KEY, "_idle_start").applyInPandas(_active_cuts(active_ms), schema)
-    flagged = sessions.join(
-        cuts.withColumn("_active_cut", F.lit(True)).withColumnRenamed("cut_ms", "ts_ms"),
-        [*KEY, "_idle_start", "ts_ms"],
-        "left",
-    )
+    session = [*KEY, "_idle_start"]
+    times = sessions.join(long_sessions, session, "left_semi").select(*session, "ts_ms")
+    ordered = times.repartition(*session).sortWithinPartitions(*session, "ts_ms")
+    cuts = ordered.mapInPandas(_active_cuts(active_ms), ordered.schema).withColumn("_active_cut", F.lit(True))
+    flagged = sessions.join(cuts, [*session, "ts_ms"], "left")
     is_cut = F.col("_idle_cut") | F.coalesce(F.col("_active_cut"), F.lit(False))
     return running_max(flagged, F.when(is_cut, F.col("ts_ms")), "_flow_start").drop(
         "_prev", "_idle_cut", "_active_cut", "_idle_start", "_tb"

@@ -1,24 +1,24 @@
-"""Flow assembly from a stream of decoded packet rows, one state per capture file.
-
-Each capture keeps its own clock: the newest packet time seen in it.  Packets
-more than ``lateness`` older than that clock may still be reordered, so they
-wait in the state; once the clock has moved ``lateness`` past them, no later
-arrival can come before them and they are walked in (ts_ms, packet_no) order
-with the batch rules (a new flow 60 s after the previous packet of its
-endpoint key, or 120 s after the flow's first packet).  A flow is emitted once
-nothing can still join it, so every flow is emitted exactly once; the state,
-checkpointed with the query, carries open flows, waiting packets and recently
-seen packet numbers (which drop replayed rows) across batches and restarts.
-
-State per capture is bounded by ``lateness`` of traffic plus the open flows,
-not by the capture's size.  A capture's last flows close when a later frame of
-that capture arrives, for example an end-of-capture marker.
+"""Flow assembly from a stream of decoded packet rows, one state per conversation.
+
+A conversation is one capture's traffic between two endpoints over one protocol.  Its packets may arrive
+late, so they wait in the state until the newest one is ``lateness`` ahead of them: nothing that may still
+come can then stand before them.  They are cut into flows in order of time, by the rules of the batch job.
+
+A flow leaves the state in one of two ways, and only once.  Either a later packet of the conversation
+shows that it ended, or nothing has arrived for the conversation during ``silence``: a timer then closes what
+is left.  The timer runs on the clock of the machine, as captures of different days share a stream and
+no packet announces the end of a capture.
+
+State, timers and progress are checkpointed.  After a restart every timer is set anew, for the time that the job
+was down says nothing about the conversations.
 """
 
 from __future__ import annotations
 
 import pickle
 import sys
+import time
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from netsift.operators.assembly import KEY, with_endpoint_key
 from netsift.schemas import PACKET_RECORD_SCHEMA
 from netsift.sources.captures import IP_ETH_TYPES, epoch_ms
 
@@ -39,66 +40,64 @@ OUTPUT_SCHEMA = (
     "capture_id long, first_packet_no long, bidirectional_packets long, bidirectional_bytes long, "
     "bidirectional_first_seen_ms long, bidirectional_last_seen_ms long, src2dst_packets long, dst2src_packets long"
 )
-_COLUMNS = ["packet_no", "ts_ms", "src_ip", "dst_ip", "protocol", "src_port", "dst_port", "size", "usable"]
-
-
-def _empty_state() -> dict:
-    return {"newest": None, "pending": pd.DataFrame(columns=_COLUMNS), "open": {}, "seen": {}}
-
-
-def _flow_row(capture_id: int, f: dict) -> tuple:
-    return (capture_id, f["first_pn"], f["n"], f["bytes"], f["first"], f["last"], f["fwd"], f["n"] - f["fwd"])
-
-
-def _assemble(idle_ms: int, active_ms: int, lateness_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        capture_id = int(key[0])
-        st = pickle.loads(state.get[0]) if state.exists else _empty_state()
-        new = pd.concat(list(batches), ignore_index=True)
-        old_clock = st["newest"]
-        floor = None if old_clock is None else old_clock - lateness_ms
-        # Replayed rows and rows too late to be ordered are dropped.
-        new = new.drop_duplicates("packet_no")
-        new = new[~new["packet_no"].isin(st["seen"].keys())]
-        if floor is not None:
-            new = new[new["ts_ms"] >= floor]
-        if not new.empty:
-            clock = int(new["ts_ms"].max()) if old_clock is None else max(old_clock, int(new["ts_ms"].max()))
-        else:
-            clock = old_clock
-        watermark = None if clock is None else clock - lateness_ms
-        for pn, ts in zip(new["packet_no"].to_numpy(), new["ts_ms"].to_numpy()):
-            st["seen"][int(pn)] = int(ts)
-        pending = pd.concat([st["pending"], new[new["usable"]][_COLUMNS]], ignore_index=True)
-        ready = pending[pending["ts_ms"] < watermark] if watermark is not None else pending.iloc[0:0]
-        st["pending"] = pending[pending["ts_ms"] >= watermark] if watermark is not None else pending
-        out = []
-        for r in ready.sort_values(["ts_ms", "packet_no"]).itertuples(index=False):
-            a, b = (r.src_ip, int(r.src_port)), (r.dst_ip, int(r.dst_port))
-            k = (int(r.protocol),) + (a + b if a <= b else b + a)
-            f = st["open"].get(k)
-            ts = int(r.ts_ms)
-            if f is not None and (ts - f["last"] >= idle_ms or ts - f["first"] >= active_ms):
-                out.append(_flow_row(capture_id, f))
-                f = None
-            if f is None:
-                f = {"first": ts, "last": ts, "first_pn": int(r.packet_no), "src": a, "n": 0, "bytes": 0, "fwd": 0}
-                st["open"][k] = f
-            f["last"] = ts
-            f["n"] += 1
-            f["bytes"] += int(r.size)
-            f["fwd"] += int(a == f["src"])
-        if watermark is not None:
-            for k in list(st["open"]):
-                f = st["open"][k]
-                if watermark - f["last"] >= idle_ms or watermark - f["first"] >= active_ms:
-                    out.append(_flow_row(capture_id, f))
-                    del st["open"][k]
-            st["seen"] = {pn: ts for pn, ts in st["seen"].items() if ts >= watermark}
-        st["newest"] = clock
-        state.update((pickle.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+_OUTPUT = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+_PACKET = ["ts_ms", "packet_no", "size", "_from_a"]
+
+
+def cut_flows(packets: pd.DataFrame, current: dict | None, idle_ms: int, active_ms: int) -> tuple[list[dict], dict | None]:
+    """Flows that ended and the one still open, after more packets in order of time; ``current`` was open before."""
+    times, numbers, sizes, from_a = (packets[c].to_numpy() for c in _PACKET)
+    ended, at = [], 0
+    pauses = np.flatnonzero(np.diff(times) >= idle_ms) + 1
+    while at < len(times):
+        if current and (times[at] - current["last"] >= idle_ms or times[at] - current["first"] >= active_ms):
+            ended.append(current)
+            current = None
+        if not current:
+            current = {"first": int(times[at]), "packet_no": int(numbers[at]), "from_a": bool(from_a[at]), "packets": 0, "bytes": 0, "forward": 0}
+        # The flow takes all packets up to the next long pause or the end of its time.
+        pause = np.searchsorted(pauses, at, "right")
+        end = min(int(pauses[pause]) if pause < len(pauses) else len(times), int(np.searchsorted(times, current["first"] + active_ms)))
+        current["last"] = int(times[end - 1])
+        current["packets"] += end - at
+        current["bytes"] += int(sizes[at:end].sum())
+        current["forward"] += int((from_a[at:end] == current["from_a"]).sum())
+        at = end
+    return ended, current
+
+
+def _rows(capture_id: int, flows: list[dict]) -> pd.DataFrame:
+    rows = [(capture_id, f["packet_no"], f["packets"], f["bytes"], f["first"], f["last"], f["forward"], f["packets"] - f["forward"]) for f in flows]
+    return pd.DataFrame(rows, columns=_OUTPUT)
+
+
+def _assemble(idle_ms: int, active_ms: int, lateness_ms: int, silence_ms: int, run: str):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = pickle.loads(state.get[0]) if state.exists else {"clock": None, "waiting": None, "seen": {}, "flow": None}
+        if state.hasTimedOut and kept["run"] == run:
+            flows, last = cut_flows(kept["waiting"], kept["flow"], idle_ms, active_ms)
+            state.remove()
+            yield _rows(key[0], [*flows, *([last] if last else [])])
+            return
+        flows = []
+        if not state.hasTimedOut:
+            new = pd.concat(list(batches), ignore_index=True)[_PACKET].drop_duplicates("packet_no")
+            # Replayed packets, and those too late to be put in order, are dropped.
+            new = new[~new["packet_no"].isin(kept["seen"])]
+            new = new if kept["clock"] is None else new[new["ts_ms"] >= kept["clock"] - lateness_ms]
+            kept["seen"].update(zip(new["packet_no"].tolist(), new["ts_ms"].tolist()))
+            waiting = pd.concat([kept["waiting"], new]) if kept["waiting"] is not None else new
+            waiting = waiting.sort_values(["ts_ms", "packet_no"], ignore_index=True)
+            kept["clock"] = max(kept["clock"] or 0, int(waiting["ts_ms"].max())) if len(waiting) else kept["clock"]
+            settled = (kept["clock"] or 0) - lateness_ms
+            flows, kept["flow"] = cut_flows(waiting[waiting["ts_ms"] < settled], kept["flow"], idle_ms, active_ms)
+            kept["waiting"] = waiting[waiting["ts_ms"] >= settled]
+            kept["seen"] = {number: ts for number, ts in kept["seen"].items() if ts >= settled}
+        kept["run"] = run
+        state.update((pickle.dumps(kept),))
+        state.setTimeoutDuration(silence_ms)
+        if flows:
+            yield _rows(key[0], flows)
 
     return step
 
@@ -119,40 +118,36 @@ def start_flow_assembly_stream(
     idle_ms: int = 60_000,
     active_ms: int = 120_000,
     lateness_ms: int = 600_000,
-    available_now: bool = True,
+    silence_ms: int = 600_000,
+    once: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Assemble flows from arriving packet rows of the listed captures; emit each closed flow once."""
-    rows = packet_stream(spark, landing_path, max_files_per_trigger).join(
-        listed_captures.select("capture_id"), "capture_id", "left_semi"
-    )
-    usable = (
-        F.col("eth_type").isin(*IP_ETH_TYPES)
-        & F.col("src_ip").isNotNull()
-        & F.col("dst_ip").isNotNull()
-        & F.col("protocol").isNotNull()
-    )
-    typed = rows.select(
-        "capture_id",
-        "packet_no",
-        epoch_ms("ts").alias("ts_ms"),
-        "src_ip",
-        "dst_ip",
-        "protocol",
-        F.coalesce("src_port", F.lit(0)).cast("int").alias("src_port"),
-        F.coalesce("dst_port", F.lit(0)).cast("int").alias("dst_port"),
-        "size",
-        F.coalesce(usable, F.lit(False)).alias("usable"),
-    )
-    flows = typed.groupBy("capture_id").applyInPandasWithState(
-        _assemble(idle_ms, active_ms, lateness_ms),
+    """Assemble flows from arriving packet rows of the listed captures; each is written once, when it has ended.
+
+    ``silence_ms`` must be longer than the gaps in which a capture's packets are delivered.  With ``once``
+    the job takes what has arrived and stops; otherwise it runs on, see :func:`wait_for_all_flows`.
+    """
+    rows = packet_stream(spark, landing_path, max_files_per_trigger).join(listed_captures.select("capture_id"), "capture_id", "left_semi")
+    usable = F.col("eth_type").isin(*IP_ETH_TYPES) & F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull() & F.col("protocol").isNotNull()
+    ports = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("src_port", "dst_port")]
+    typed = rows.filter(usable).select("capture_id", "packet_no", epoch_ms("ts").alias("ts_ms"), "src_ip", "dst_ip", "protocol", *ports, "size")
+    flows = with_endpoint_key(typed).groupBy(*KEY).applyInPandasWithState(
+        _assemble(idle_ms, active_ms, lateness_ms, silence_ms, uuid.uuid4().hex),
         OUTPUT_SCHEMA,
         "state binary",
         "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    w = flows.writeStream.format("parquet").outputMode("append").option("path", out_path).option(
-        "checkpointLocation", checkpoint
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    writer = flows.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint)
+    return (writer.trigger(once=True) if once else writer.trigger(processingTime="1 second")).start()
+
+
+def wait_for_all_flows(query: StreamingQuery) -> None:
+    """Return once the job has read everything that arrived and closed every flow."""
+    while query.isActive:
+        seen = query.lastProgress
+        if seen and seen["numInputRows"] == 0 and all(s["numRowsTotal"] == 0 for s in seen["stateOperators"]):
+            return
+        time.sleep(0.5)
+    if query.exception():
+        raise query.exception()

@@ -14,6 +14,15 @@ def test_idle_and_active_timeouts(spark):
     assert [(f.first_packet_no, f.bidirectional_packets) for f in flows] == [(1, 3), (4, 4), (8, 1)]
 
 
+def test_long_session_spans_batches(spark):
+    # One packet a second for nine hours: one flow in two minutes, however the rows are dealt into batches.
+    rows = spark.range(32_400).selectExpr(
+        "1L AS capture_id", "id + 1 AS packet_no", "id * 1000 AS ts_ms", "'10.0.0.1' AS src_ip", "'10.0.0.2' AS dst_ip",
+        "6 AS protocol", "1000 AS src_port", "80 AS dst_port", "60 AS size")
+    flows = flow_table(assign_flows(rows)).groupBy("bidirectional_packets").count().collect()
+    assert flows == [(120, 270)]
+
+
 def test_one_packet_flow_statistics(spark):
     rows = [(1, 1, 5, "10.0.0.1", "10.0.0.2", 17, 5353, 53, 60)]
     assigned = assign_flows(spark.createDataFrame(rows, PACKET_SCHEMA))
