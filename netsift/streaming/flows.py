@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netsift.models.forest import forest_predictions
+from netsift.models.statistics import add_model_features, load_statistics
+from netsift.operators.fan import fan_metrics
+from netsift.operators.features import model_feature_columns
 from netsift.operators.labeling import label_flows
 from netsift.schemas import FLOW_RECORD_SCHEMA
+from netsift.sources.flows import normalize_flows
 from netsift.sources.versions import write_once
 
 DEFAULT_LATENESS = "7 hours"
@@ -121,25 +125,34 @@ def start_fan_alert_stream(
 def start_score_stream(
     spark: SparkSession,
     landing_path: str,
-    features: DataFrame,
+    load_known: Callable[[SparkSession], DataFrame],
+    statistics_path: str,
     model_path: str,
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
     lateness: str = DEFAULT_LATENESS,
+    window_s: int = 10,
 ) -> StreamingQuery:
-    """Score arriving flows with a saved forest, loaded once when the job starts.
+    """Score arriving flows with a saved forest and the statistics stored with it, both loaded once.
 
-    Model features depend on whole-table statistics and on neighbouring flows
-    (fan counts), so they are looked up by flow id in ``features``, the batch
-    feature table.
+    Fan counts also need the flows around a new one.  ``load_known`` gives the flows known so far, which
+    may include the new ones; only those within the fan window of the micro-batch are read.
+    No arriving flow is dropped, whether it is known or not.
     """
-    model = PipelineModel.load(model_path)
+    model, statistics = PipelineModel.load(model_path), load_statistics(spark, statistics_path)
     records = with_event_time(flow_record_stream(spark, landing_path), lateness)
 
     def score(batch: DataFrame) -> DataFrame:
-        rows = batch.select("flow_id").join(features, "flow_id")
-        return forest_predictions(model, rows, ["flow_id"])
+        arrived = normalize_flows(batch)
+        first = F.col("bidirectional_first_seen_ms")
+        span = arrived.agg(F.min(first).alias("first"), F.max(first).alias("last")).first()
+        reach = window_s * 1000 // 2
+        near = load_known(batch.sparkSession).select(arrived.columns)
+        near = near.filter(first.between((span["first"] or 0) - reach, (span["last"] or 0) + reach))
+        fans = fan_metrics(near.unionByName(arrived).dropDuplicates(["flow_id"]), window_s, of=arrived)
+        features = add_model_features(arrived.join(fans, "flow_id"), statistics)
+        return forest_predictions(model, features.select("flow_id", *model_feature_columns(features)), ["flow_id"])
 
     return _start(records, _batch_writer(out_path, score), checkpoint, available_now)
 
