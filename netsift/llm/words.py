@@ -6,6 +6,7 @@ Hashes depend on the bytes alone, so every executor and the driver agree on them
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ for _first, _last in ((48, 57), (65, 90), (97, 122)):
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+_C_LIBRARY = ctypes.CDLL(None)
 _SPAN = 1 << 18
 _FILTER_BITS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -131,7 +133,14 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def text_pieces(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+def _give_back_memory() -> None:
+    """Return what Arrow and numpy no longer need to the machine; idle Python workers would keep it for a minute."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(_C_LIBRARY, "malloc_trim", None):
+        trim(0)
+
+
+def text_pieces(column: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, pa.Array]]:
     """Slices of a text column of about ``most_bytes``, with the number of their first row.
 
     A longer text is a slice of its own, so memory follows the longest text and not the batch.
@@ -144,3 +153,4 @@ def text_pieces(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[i
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
         yield at, column.slice(at, upto - at)
         at = upto
+    _give_back_memory()
