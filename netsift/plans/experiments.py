@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.models.forest import fit_forest, forest_predictions, save_model
+from netsift.models.forest import fit_and_predict, fit_forest, forest_predictions, save_model
 from netsift.models.isolation import fit_isolation_forest, score_isolation_forest
 from netsift.models.knn import knn_scores, nearest_neighbours
 from netsift.models.naive_bayes import out_of_fold_naive_bayes
@@ -107,9 +107,9 @@ def forest_tree_cross_validation(inputs: ModelInputs, application: str = "HTTP",
 
     def run(job):
         t, f = job
-        model = fit_forest(rows.filter(F.col("fold") != f), MODEL_FEATURES, **(settings | {"trees": t}))
-        held = rows.filter(F.col("fold") == f)
-        pred = forest_predictions(model, held, ["flow_id", "label", "fold"]).withColumn("trees", F.lit(t))
+        others, held = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
+        pred = fit_and_predict(others, held, MODEL_FEATURES, ["flow_id", "label", "fold"], **(settings | {"trees": t}))
+        pred = pred.withColumn("trees", F.lit(t))
         path = work_path(inputs.spark, "forest_cv")
         pred.write.mode("errorifexists").parquet(path)
         return inputs.spark.read.parquet(path)
@@ -270,6 +270,46 @@ def application_model_study_job(spark: SparkSession, tables_dir: str) -> DataFra
     return application_model_study(ModelInputs(spark, tables_dir), "HTTP")
 
 
+#: Settings of the SMTP study; its Naive Bayes search also tries a smaller alpha.
+SMTP_KNN_K, SMTP_TREES, SMTP_ISOLATION = 3, 200, (300, 0.021)
+SMTP_ALPHA_GRID = [1e-50, *ALPHA_GRID]
+
+
+def robust_alpha(cv: DataFrame, alphas: list[float]) -> float:
+    """The smallest alpha whose mean AUC is within rounding of the best; the smallest of all if no fold has an AUC."""
+    means = {r["alpha"]: r["mean"] for r in cv.filter("metric = 'auc' AND mean IS NOT NULL").collect()}
+    return min((a for a, mean in means.items() if mean >= max(means.values()) - 1e-9), default=min(alphas))
+
+
+def smtp_model_study(inputs: ModelInputs) -> DataFrame:
+    """The whole study for SMTP: tune all four models, refit them, and compare them on the test flows.
+
+    The results of the four searches are written on the way.  Only Naive Bayes takes its setting from them; the others
+    keep the settings that were chosen for SMTP.
+    """
+    name = "SMTP"
+    materialize(knn_cross_validation(inputs, name), "smtp_k")
+    alphas = materialize(nb_alpha_cross_validation(inputs, name, SMTP_ALPHA_GRID), "smtp_alpha")
+    materialize(forest_tree_cross_validation(inputs, name), "smtp_trees")
+    materialize(anomaly_grid(inputs, name), "smtp_isolation")
+
+    rows, alpha, (trees, contamination) = inputs.application(name), robust_alpha(alphas, SMTP_ALPHA_GRID), SMTP_ISOLATION
+    forest = fit_and_predict(inputs.train(rows), inputs.test(rows), MODEL_FEATURES, **(FOREST_SETTINGS | {"trees": SMTP_TREES}))
+    predictions = {
+        ("knn", float(SMTP_KNN_K)): knn_predictions(inputs, name, SMTP_KNN_K),
+        ("naive_bayes", alpha): naive_bayes_predictions(inputs, alpha, rows),
+        ("random_forest", float(SMTP_TREES)): forest,
+        ("isolation_forest", float(trees)): isolation_predictions(inputs, name, trees, contamination),
+    }
+    reports = [(*chosen, *_report(pred, chosen[0])[1:]) for chosen, pred in predictions.items()]
+    schema = "model string, setting double, accuracy double, precision double, recall double, f1 double, auc double"
+    return inputs.spark.createDataFrame(reports, schema)
+
+
+def smtp_model_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return smtp_model_study(ModelInputs(spark, tables_dir))
+
+
 def all_app_classification(inputs: ModelInputs) -> DataFrame:
     """Whole all-application study.
 

@@ -49,7 +49,7 @@ from netsift.operators.splits import (
 from netsift.plans.flow_queries import load_flows, load_truth
 from netsift.plans.prepare import FlowPreparation
 from netsift.schemas import MODEL_FEATURES, STANDARDIZED_COLUMNS
-from netsift.session import work_path
+from netsift.session import materialize, work_path
 from netsift.sources.flows import scan_application
 from netsift.sources.versions import current_version, write_versioned
 
@@ -242,20 +242,23 @@ def scaled_for_isolation(inputs: ModelInputs, rows: DataFrame) -> DataFrame:
     return apply_moments(base, moments)
 
 
-def isolation_predictions(
-    inputs: ModelInputs, application: str = "HTTP", trees: int = ISOLATION_TREES, contamination: float = CONTAMINATION
-) -> DataFrame:
-    scaled = scaled_for_isolation(inputs, inputs.application(application))
-    path = work_path(inputs.spark, "isolation_scaled")
-    scaled.write.mode("errorifexists").parquet(path)
-    scaled = inputs.spark.read.parquet(path)
+def isolation_forest_predictions(inputs: ModelInputs, rows: DataFrame, trees: int, contamination: float) -> DataFrame:
+    """Test rows of ``rows`` scored and flagged by a forest fitted on its training rows."""
+    scaled = materialize(scaled_for_isolation(inputs, rows), "isolation_scaled")
     train = inputs.train(scaled)
     model = fit_isolation_forest(train, MODEL_FEATURES, trees=trees)
-    train_scores = score_isolation_forest(model, train, ["flow_id"])
+    # The threshold takes several passes over the training scores.
+    train_scores = materialize(score_isolation_forest(model, train, ["flow_id"]), "isolation_scores")
     test_scores = score_isolation_forest(model, inputs.test(scaled), ["flow_id", "label"])
     return flag_anomalies(test_scores, train_scores, contamination).select("flow_id", "label", "prediction", "score")
 
 
+def isolation_predictions(
+    inputs: ModelInputs, application: str = "HTTP", trees: int = ISOLATION_TREES, contamination: float = CONTAMINATION
+) -> DataFrame:
+    return isolation_forest_predictions(inputs, inputs.application(application), trees, contamination)
+
+
 def isolation_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolation forest anomaly scores and flags for the HTTP test flows."""
     return isolation_predictions(ModelInputs(spark, tables_dir))
