@@ -3,9 +3,10 @@
 import numpy as np
 
 from netsift.operators.encoding import decode_labels, encode_labels, fit_label_codes, label_coding
+from netsift.operators.splits import split_and_folds
 from netsift.plans.capture_queries import flow_sessions_job, label_captured_flows_job, normalize_packets_job
 from netsift.plans.flow_queries import load_truth, raw_value_features_job
-from netsift.plans.model_queries import decode_application_codes_job, encode_application_codes_job
+from netsift.plans.model_queries import ModelInputs, decode_application_codes_job, encode_application_codes_job
 from netsift.plans.prepare import FlowPreparation
 
 
@@ -51,3 +52,13 @@ def test_every_coded_flow_is_decoded(spark, small_dir):
     assert len(decoded) == len(coded)
     for r in decoded:
         assert r.app_code == coded[r.flow_id].app_code and r.app in (coded[r.flow_id].app, None if r.app_code == unseen else coded[r.flow_id].app)
+
+
+def test_splits_reach_the_model_input_without_a_shuffle_of_their_own(spark, small_dir, tmp_path, capsys):
+    inputs = ModelInputs(spark, small_dir, str(tmp_path / "work"))
+    table = inputs.table
+    expected = split_and_folds(table.select("flow_id", "label"))
+    assert table.select(expected.columns).exceptAll(expected).count() == 0
+    inputs.prep.model_matrix(["split", "fold"]).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert {p.name for p in (tmp_path / "work").iterdir()} == {"raw", "labeled", "model_input"}
