@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from netsift.operators.splits import ordered_folds, split_and_folds, stratified_split
+from netsift.operators.splits import ordered_folds, split_and_folds, stratified_folds, stratified_split
 
 
 def _labeled(spark, n=2003):
@@ -41,3 +41,10 @@ def test_ordered_folds_contiguous_larger_first(spark):
         assert folds == sorted(folds)
         counts = [folds.count(f) for f in range(5) if f in folds]
         assert counts == sorted(counts, reverse=True) and max(counts) - min(counts) <= 1
+
+
+def test_large_classes_are_not_left_in_one_partition_each(spark):
+    rows = spark.range(240_000).select(F.col("id").alias("flow_id"), (F.col("id") % 2).cast("int").alias("label"))
+    folds = stratified_folds(rows)
+    assert folds.select(F.spark_partition_id()).distinct().count() > 2
+    assert {r["count"] for r in folds.groupBy("label", "fold").count().collect()} == {24_000}
