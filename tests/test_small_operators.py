@@ -99,3 +99,12 @@ def test_final_table_holds_every_column_once(spark, small_dir):
     for column in ("bidirectional_bytes", "fan_out_src"):
         mean, deviation = final.agg(F.avg(column), F.stddev_pop(column)).first()
         assert mean == pytest.approx(0, abs=1e-9) and deviation == pytest.approx(1)
+
+
+def test_splits_reach_wide_rows_that_were_not_stored_before(spark, small_dir, tmp_path):
+    plain = FlowPreparation(spark, small_dir, str(tmp_path / "plain")).labeled
+    dealt = FlowPreparation(spark, small_dir, str(tmp_path / "dealt"), keep_stages=False, folds=True).labeled
+    assert dealt.columns == [*plain.columns, "split", "fold"]
+    rows = dealt.drop("split", "fold")
+    assert rows.count() == plain.count() and rows.exceptAll(plain).count() == 0
+    assert sorted(p.name for p in (tmp_path / "dealt").iterdir()) == ["endpoints", "labeled"]
