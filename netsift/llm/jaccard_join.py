@@ -52,12 +52,12 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def _parities(grams: np.ndarray) -> np.ndarray:
-    """For each of 64 or more slots, one or two an n-gram, whether an odd number of n-grams falls into it.
+def _parities(grams: np.ndarray, fewest: int = 64) -> np.ndarray:
+    """For each of a number of slots, one or two an n-gram, whether an odd number of n-grams falls into it.
 
-    Two sets differ by at least as many n-grams as their slots do.
+    Two sets differ by at least as many n-grams as their slots do.  Small sets get ``fewest`` slots, a power of two of 64 or more.
     """
-    slots = 1 << max(6, (len(grams) - 1).bit_length())
+    slots = max(fewest, 1 << (len(grams) - 1).bit_length())
     odd = np.bincount((grams & np.uint64(slots - 1)).view(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 

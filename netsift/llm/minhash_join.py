@@ -35,6 +35,8 @@ COORDINATES = 48
 #: Coordinates in which a pair must agree to be compared in full.  A pair that is similar to 0.8 falls
 #: short of it with a chance of about one in 100,000, and more similar ones far less often.
 MATCHES = 26
+#: Slots in the parity sketch of a small set.  With fewer, short texts that nearly reach the similarity couldn't be told from similar ones.
+_FEWEST_SLOTS = 512
 
 #: A coordinate-value pair is common if more than one set in this number has it, and at least a few have.
 _COMMON_SHARE, _FEW = 100_000, 8
@@ -77,7 +79,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 found = signatures(filled).view(np.int64) if filled else np.empty((0, COORDINATES), np.int64)
                 pairs = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), COORDINATES).cast(pa.list_(pa.int64()))
                 columns = [batch["doc_id"].slice(at, len(sets)), pa.array(counts), pa.array(_set_ids(filled)).take(places), pairs.take(places)]
-                columns.append(pa.array([_parities(s) if len(s) else None for s in sets], pa.list_(pa.int64())))
+                columns.append(pa.array([_parities(s, _FEWEST_SLOTS) if len(s) else None for s in sets], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "pairs", "odd"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, pairs array<long>, odd array<long>")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netsift.llm import minhash_join
 from netsift.llm.minhash_join import COORDINATES, duplicate_groups, signatures
+from netsift.session import materialize
 
 
 def made_up_words(seed, count):
@@ -58,6 +59,25 @@ def test_groups_equal_all_pairs(spark, size):
     assert found == plain_groups(texts, size, 80)
 
 
+def test_few_short_texts_just_below_the_limit_are_compared_in_full(spark, monkeypatch):
+    texts = []
+    for seed in range(10):  # Any two texts of a family share 31 of 39 word pairs, a little less than 80 percent.
+        base = made_up_words(seed + 300, 36)
+        texts += [" ".join([*base[:at], f"new{at}", *base[at + 1 :]]) for at in range(1, 36, 3)]
+    compared = []
+
+    def counted(df, name):
+        kept = materialize(df, name)
+        if name == "collisions":
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(minhash_join, "materialize", counted)
+    found = duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2, 80)
+    assert found.where("kept").count() == len(texts)
+    assert sum(compared) < 0.2 * 10 * 12 * 11 / 2
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(2, "one two three"), (2, "one two three"), (5, "One two three")], "doc_id long, text string")
     assert duplicate_groups(docs.limit(0)).count() == 0
