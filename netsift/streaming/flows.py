@@ -29,11 +29,15 @@ from netsift.operators.fan import fan_metrics
 from netsift.operators.features import model_feature_columns
 from netsift.operators.labeling import label_flows
 from netsift.schemas import FLOW_RECORD_SCHEMA
+from netsift.session import materialize
 from netsift.sources.flows import normalize_flows
 from netsift.sources.versions import write_once
 
 DEFAULT_LATENESS = "7 hours"
 
+# What a flow's label is found from.
+_LABELED_BY = ["flow_id", "src_port", "dst_port", "protocol", "bidirectional_first_seen_ms", "bidirectional_last_seen_ms"]
+
 
 def flow_record_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flow records as they land, read with the fixed record schema."""
@@ -51,6 +55,8 @@ def with_event_time(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> Dat
 
 def _batch_writer(out_path: str, transform):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Each use of the batch itself would read the arrived files and the deduplication state anew.
+        batch = materialize(batch, "stream_batch")
         write_once(transform(batch), f"{out_path.rstrip('/')}/batch_id={batch_id}")
 
     return write
@@ -76,10 +82,10 @@ def start_label_stream(
     ``load_truth`` reads the truth table in the micro-batch's own session, so
     the existence join is planned within one session.
     """
-    records = with_event_time(flow_record_stream(spark, landing_path), lateness)
+    records = with_event_time(flow_record_stream(spark, landing_path), lateness).select(*_LABELED_BY)
 
     def label(batch: DataFrame) -> DataFrame:
-        return label_flows(batch.drop("event_ts"), load_truth(batch.sparkSession))
+        return label_flows(batch, load_truth(batch.sparkSession))
 
     return _start(records, _batch_writer(out_path, label), checkpoint, available_now)
 
