@@ -14,7 +14,7 @@ Plan, per key (and, when a key is too busy for one task, per key and time bucket
    packet times are sorted and walked through, from cut to cut with a binary
    search.  The walk keeps nothing but the current flow's start, so a session may
    be of any length;
-4. each packet's flow start is a running maximum over all cut times.
+4. each packet's flow start is a running maximum over all cut times, the walk's cuts standing among the packets.
 
 Flow statistics then come from one grouped aggregation (directions relative to
 the key's lower endpoint, oriented afterwards by the first packet's sender)
@@ -33,11 +33,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.operators.prefix import bucketed_lag, bucketed_running_max
-from netsift.session import materialize
+from netsift.session import work_path, write_compact
 
 # Functions shipped to executors are pickled with this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ENDPOINTS = ["src_ip", "src_port", "dst_ip", "dst_port"]
 KEY = ["capture_id", "protocol", "_a_ip", "_a_port", "_b_ip", "_b_port"]
 FLOW_KEY = ["capture_id", "first_packet_no"]
 
@@ -76,6 +77,11 @@ def _active_cuts(active_ms: int):
     return cut
 
 
+def _largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows of the busiest key, or a few more: keys are told apart by their hashes, which are shorter."""
+    return df.groupBy(F.xxhash64(*keys).alias("h")).count().agg(F.max("count")).first()[0] or 0
+
+
 def assign_flows(
     packets: DataFrame,
     idle_ms: int = 60_000,
@@ -90,19 +96,18 @@ def assign_flows(
     key; otherwise they run per (key, ``bucket_ms`` time bucket) so a hot key
     is spread over many tasks.  Both give the same flows.
     """
-    keyed = with_endpoint_key(packets).withColumn(
-        "_tb", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
-    )
-    busiest = keyed.groupBy(*KEY).count().agg(F.max("count")).first()[0] or 0
-    split = busiest > max_key_rows
-    order = ["ts_ms", "packet_no"]
+    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
+    # The key holds both endpoints; the packet's own columns for them are put back at the end.
+    keyed = with_endpoint_key(packets).drop(*_ENDPOINTS).withColumn("_tb", bucket)
+    split = _largest_group(keyed, KEY) > max_key_rows
+    # Rows without a packet number come before the packets of their time.
+    order = ["ts_ms", F.col("packet_no").asc_nulls_first()]
     per_key = Window.partitionBy(*KEY).orderBy(*order)
-    running = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def running_max(df: DataFrame, value: Column, out: str) -> DataFrame:
         if split:
             return bucketed_running_max(df, KEY, "_tb", order, value, out, max_rows=0)
-        return df.withColumn(out, F.max(value).over(running))
+        return df.withColumn(out, F.max(value).over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     if split:
         lagged = bucketed_lag(keyed, KEY, "_tb", "ts_ms", "_prev", tie_breakers=["packet_no"], max_rows=0)
@@ -110,18 +115,18 @@ def assign_flows(
         lagged = keyed.withColumn("_prev", F.lag("ts_ms").over(per_key))
     idle_cut = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) >= F.lit(idle_ms))
     sessions = running_max(lagged.withColumn("_idle_cut", idle_cut), F.when(F.col("_idle_cut"), F.col("ts_ms")), "_idle_start")
-    sessions = materialize(sessions, "idle_sessions")
+    sessions = write_compact(sessions.drop("_prev"), work_path(packets.sparkSession, "idle_sessions"))
     spans = sessions.groupBy(*KEY, "_idle_start").agg(F.max("ts_ms").alias("_end"))
     long_sessions = spans.filter(F.col("_end") - F.col("_idle_start") >= F.lit(active_ms)).drop("_end")
     session = [*KEY, "_idle_start"]
     times = sessions.join(long_sessions, session, "left_semi").select(*session, "ts_ms")
     ordered = times.repartition(*session).sortWithinPartitions(*session, "ts_ms")
-    cuts = ordered.mapInPandas(_active_cuts(active_ms), ordered.schema).withColumn("_active_cut", F.lit(True))
-    flagged = sessions.join(cuts, [*session, "ts_ms"], "left")
-    is_cut = F.col("_idle_cut") | F.coalesce(F.col("_active_cut"), F.lit(False))
-    return running_max(flagged, F.when(is_cut, F.col("ts_ms")), "_flow_start").drop(
-        "_prev", "_idle_cut", "_active_cut", "_idle_start", "_tb"
-    )
+    cuts = ordered.mapInPandas(_active_cuts(active_ms), ordered.schema).select(*KEY, "ts_ms", bucket.alias("_tb"), F.lit(True).alias("_idle_cut"))
+    # Each cut is a row of its own among the packets, so that no join has to find them.
+    flagged = sessions.unionByName(cuts, allowMissingColumns=True)
+    placed = running_max(flagged, F.when(F.col("_idle_cut"), F.col("ts_ms")), "_flow_start").filter("packet_no IS NOT NULL")
+    own = {f"{end}_{part}": F.when(F.col("_from_a") == (end == "src"), F.col(f"_a_{part}")).otherwise(F.col(f"_b_{part}")) for end in ("src", "dst") for part in ("ip", "port")}
+    return placed.withColumns(own).select(*packets.columns, *KEY[2:], "_from_a", "_flow_start")
 
 
 def _first_packet() -> Column:
@@ -200,8 +205,7 @@ def flow_piat(assigned: DataFrame, bucket_ms: int = 10_000, max_flow_rows: int =
     staged = assigned.select(*flow, "ts_ms", "packet_no", "_from_a").withColumn(
         "_pb", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
     )
-    busiest = staged.groupBy(*flow).count().agg(F.max("count")).first()[0] or 0
-    if busiest > max_flow_rows:
+    if _largest_group(staged, flow) > max_flow_rows:
         # Previous packet time over the whole flow and within its direction, per time bucket.
         lagged = bucketed_lag(staged, flow, "_pb", "ts_ms", "_prev_all", tie_breakers=["packet_no"], max_rows=0)
         lagged = bucketed_lag(

@@ -16,7 +16,7 @@ from netsift.operators.assembly import FLOW_KEY, assign_flows, flow_piat, flow_t
 from netsift.operators.fan import add_fan_metrics
 from netsift.operators.labeling import add_labels
 from netsift.plans.flow_queries import load_truth
-from netsift.session import checkpoint_root, materialize, work_path
+from netsift.session import checkpoint_root, materialize, work_path, write_compact
 from netsift.sources.captures import (
     capture_ingest_quality,
     normalize_packets,
@@ -36,9 +36,7 @@ class PacketPreparation:
         self.work_dir = (work_dir or work_path(spark, "extract")).rstrip("/")
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.work_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return write_compact(df, f"{self.work_dir}/{name}")
 
     @cached_property
     def captures(self) -> DataFrame:

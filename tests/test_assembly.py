@@ -67,3 +67,14 @@ def test_split_plan_equals_plain_plan(spark, small_dir):
     a = flow_piat(plain)
     b = flow_piat(plain, bucket_ms=5_000, max_flow_rows=1)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_cuts_are_found_without_joining_them_to_the_packets(spark, capsys):
+    # A packet every 10 s, so that the flow is cut every 120 s.
+    rows = [(1, i, i * 10_000, "10.0.0.1", "10.0.0.2", 1000, 80, 6, 60) for i in range(30)]
+    schema = "capture_id long, packet_no long, ts_ms long, src_ip string, dst_ip string, src_port int, dst_port int, protocol int, size int"
+    assigned = assign_flows(spark.createDataFrame(rows, schema))
+    found = {r.packet_no: (r._flow_start, r.src_ip, r.dst_port) for r in assigned.collect()}
+    assert found == {i: (i // 12 * 120_000, "10.0.0.1", 80) for i in range(30)}
+    assigned.explain()
+    assert "LeftOuter" not in capsys.readouterr().out
