@@ -38,3 +38,10 @@ def test_daily_fan_out_counts_each_destination_once(spark):
     flows = spark.createDataFrame(rows, "src_ip string, dst_ip string, bidirectional_first_seen_ms long")
     found = {(r.src_ip, str(r.day)): (r.distinct_dst, r.flows) for r in host_daily_fan_out(flows).collect()}
     assert found == {("a", "1970-01-01"): (2, 4), ("a", "1970-01-02"): (1, 1), (None, "1970-01-01"): (1, 1)}
+
+
+def test_rows_of_a_host_are_gathered_once(spark, capsys):
+    flows = spark.createDataFrame([(1, "a", "b", 0), (2, "a", "c", 1)], "flow_id long, src_ip string, dst_ip string, bidirectional_first_seen_ms long")
+    fan_metrics(flows).explain()
+    gathered = [line.split("hashpartitioning(")[1] for line in capsys.readouterr().out.splitlines() if "hashpartitioning(host" in line]
+    assert gathered and not any("time" in keys for keys in gathered)

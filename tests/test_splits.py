@@ -48,3 +48,9 @@ def test_large_classes_are_not_left_in_one_partition_each(spark):
     folds = stratified_folds(rows)
     assert folds.select(F.spark_partition_id()).distinct().count() > 2
     assert {r["count"] for r in folds.groupBy("label", "fold").count().collect()} == {24_000}
+
+
+def test_large_classes_are_ranked_without_a_shuffle_for_bucket_sizes(spark, capsys):
+    rows = spark.range(3_000_000).select(F.col("id").alias("flow_id"), (F.col("id") % 2).cast("int").alias("label"))
+    split_and_folds(rows).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
