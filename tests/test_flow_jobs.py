@@ -61,4 +61,11 @@ def test_splits_reach_the_model_input_without_a_shuffle_of_their_own(spark, smal
     assert table.select(expected.columns).exceptAll(expected).count() == 0
     inputs.prep.model_matrix(["split", "fold"]).explain()
     assert "Exchange" not in capsys.readouterr().out
-    assert {p.name for p in (tmp_path / "work").iterdir()} == {"raw", "labeled", "model_input"}
+    assert {p.name for p in (tmp_path / "work").iterdir()} == {"endpoints", "labeled", "model_input"}
+
+
+def test_only_the_wanted_application_is_written(spark, small_dir, tmp_path):
+    inputs = ModelInputs(spark, small_dir, str(tmp_path / "work"), stored=False)
+    rows = inputs.application("HTTP")
+    assert rows is inputs.application("HTTP") and {r[0].strip().lower() for r in rows.select("application_name").distinct().collect()} == {"http"}
+    assert {p.name for p in (tmp_path / "work").iterdir()} == {"endpoints", "labeled"}
