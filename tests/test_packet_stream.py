@@ -44,3 +44,12 @@ def test_streamed_flows_equal_batch_flows_after_a_restart(spark, odd_dir, tmp_pa
     expected = PacketPreparation(spark, odd_dir).flows.select(*found.columns)
     assert found.count() == expected.count() > 0
     assert found.exceptAll(expected).count() == 0
+
+
+def test_conversations_share_few_states(spark, odd_dir, tmp_path):
+    packets, captures = read_table(spark, odd_dir, "packets"), read_table(spark, odd_dir, "captures")
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    packets.limit(2000).write.parquet(landing)
+    query = start_flow_assembly_stream(spark, landing, scan_capture_files(captures), out, checkpoint, once=True, groups=3)
+    query.awaitTermination()
+    assert 0 < sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= 3
