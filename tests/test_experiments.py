@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from netsift.models.forest import fit_forest
 from netsift.operators import metrics as M
 from netsift.operators.splits import split_and_folds
+from netsift.plans import experiments
 from netsift.plans.experiments import anomaly_grid, forest_tree_cross_validation, holdout_report, knn_cross_validation, nb_alpha_cross_validation, validation_curve
 from netsift.plans.model_queries import ModelInputs, out_of_fold_predictions
 from netsift.schemas import MODEL_FEATURES
@@ -52,6 +54,14 @@ def test_curve_has_one_row_per_value(inputs):
     assert all(r.train_auc == r.valid_auc == 1 for r in rows if r.param == "max_depth")
 
 
+def test_equal_forests_are_fitted_once(inputs, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(experiments, "fit_forest", lambda *rows, **settings: fitted.append(settings) or fit_forest(*rows, **settings))
+    rows = validation_curve(inputs, {"max_depth": [1, 5], "min_split": [2, 8], "min_leaf": [4, 5]}).collect()
+    assert len(rows) == 6 and len(fitted) == 3
+    assert len({(r.train_auc, r.valid_auc) for r in rows if r.value in (2, 8, 4) or (r.param, r.value) == ("max_depth", 5)}) == 1
+
+
 def test_anomaly_grid_flags_the_wanted_share(inputs):
     rows = anomaly_grid(inputs, "HTTP", [20, 50], [0.1, 0.2]).collect()
     assert {(r.trees, r.contamination) for r in rows} == {(t, c) for t in (20, 50) for c in (0.1, 0.2)}
