@@ -64,8 +64,8 @@ def test_splits_reach_the_model_input_without_a_shuffle_of_their_own(spark, smal
     assert {p.name for p in (tmp_path / "work").iterdir()} == {"endpoints", "labeled", "model_input"}
 
 
-def test_only_the_wanted_application_is_written(spark, small_dir, tmp_path):
-    inputs = ModelInputs(spark, small_dir, str(tmp_path / "work"), stored=False)
+def test_an_application_is_written_once_and_alone(spark):
+    inputs = ModelInputs(spark, "", stored=False)
+    inputs.__dict__["table"] = spark.createDataFrame([(1, "HTTP"), (2, " http"), (3, "DNS"), (4, None)], "flow_id long, application_name string")
     rows = inputs.application("HTTP")
-    assert rows is inputs.application("HTTP") and {r[0].strip().lower() for r in rows.select("application_name").distinct().collect()} == {"http"}
-    assert {p.name for p in (tmp_path / "work").iterdir()} == {"endpoints", "labeled"}
+    assert rows is inputs.application("HTTP") and {r.flow_id for r in spark.read.parquet(*rows.inputFiles()).collect()} == {1, 2}

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 
 from netsift.plans.capture_queries import PacketPreparation
+from netsift.schemas import PACKET_RECORD_SCHEMA
 from netsift.sources.captures import scan_capture_files
 from netsift.sources.tables import read_table
 from netsift.streaming.packets import cut_flows, start_flow_assembly_stream, wait_for_all_flows
@@ -46,10 +47,13 @@ def test_streamed_flows_equal_batch_flows_after_a_restart(spark, odd_dir, tmp_pa
     assert found.exceptAll(expected).count() == 0
 
 
-def test_conversations_share_few_states(spark, odd_dir, tmp_path):
-    packets, captures = read_table(spark, odd_dir, "packets"), read_table(spark, odd_dir, "captures")
+def test_conversations_share_few_states(spark, tmp_path):
     landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
-    packets.limit(2000).write.parquet(landing)
-    query = start_flow_assembly_stream(spark, landing, scan_capture_files(captures), out, checkpoint, once=True, groups=3)
+    packets = spark.range(200).selectExpr(
+        "1L AS capture_id", "id AS packet_no", "timestamp_millis(id) AS ts", "2048 AS eth_type", "'10.0.0.1' AS src_ip", "'10.0.0.2' AS dst_ip",
+        "CAST(1000 + id % 50 AS int) AS src_port", "80 AS dst_port", "6 AS protocol", "60 AS size",
+    )
+    packets.select(*[packets[f.name].cast(f.dataType) for f in PACKET_RECORD_SCHEMA if f.name in packets.columns]).write.parquet(landing)
+    query = start_flow_assembly_stream(spark, landing, packets.select("capture_id").distinct(), out, checkpoint, once=True, groups=3)
     query.awaitTermination()
     assert 0 < sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= 3
